@@ -274,27 +274,39 @@ def query_points(queries: DataFrame) -> DataFrame:
             .groupBy("client", "domain", "ts").agg(F.count(F.lit(1)).alias("n")))
 
 
-def follow_counts(points: DataFrame, within_seconds: int = DEFAULT_WITHIN_SECONDS) -> DataFrame:
-    """``(domain, related, score)``: pairs of rows of one client, b asked within ``within`` after a.
-
-    An interval self-join on ``(client, time bucket)``: the later side is listed
-    under its own bucket and the one before, so each pair meets exactly once.
-    Rows folded by :func:`query_points` multiply their counts instead of
-    producing repeated pairs, and AQE splits a hot client's bucket.
+def follow_counts_between(first: DataFrame, later: DataFrame, within_seconds: int = DEFAULT_WITHIN_SECONDS
+                          ) -> DataFrame:
+    """``(domain, related, score)`` over pairs of a ``first`` point and a ``later`` point of one client.
+
+    The pair counts when the later point's domain differs and its time lies in
+    ``(t, t + within]``.  This is an interval self-join on ``(client, time
+    bucket)``: the later side is listed under its own bucket and the one
+    before, so each pair meets exactly once.  Points folded by
+    :func:`query_points` multiply their counts instead of producing repeated
+    pairs, and AQE splits a hot client's bucket across tasks.
     """
     width = int(within_seconds) * 1_000_000
-    p = points.withColumn("_us", F.unix_micros("ts")).withColumn("_bucket", F.floor(F.col("_us") / width))
-    first = p.select("client", F.col("_bucket"), F.col("domain").alias("a"), F.col("_us").alias("t"),
-                     F.col("n").alias("na"))
-    later = p.select(F.col("client").alias("_c2"), F.explode(F.array(F.col("_bucket"), F.col("_bucket") - 1))
-                     .alias("_b2"), F.col("domain").alias("b"), F.col("_us").alias("t2"), F.col("n").alias("nb"))
-    pairs = first.join(later, (first["client"] == later["_c2"]) & (first["_bucket"] == later["_b2"]))
+
+    def bucketed(p: DataFrame) -> DataFrame:
+        return p.withColumn("_us", F.unix_micros("ts")).withColumn("_bucket", F.floor(F.col("_us") / width))
+
+    a = bucketed(first).select("client", "_bucket", F.col("domain").alias("a"), F.col("_us").alias("t"),
+                               F.col("n").alias("na"))
+    b = bucketed(later).select(F.col("client").alias("_c2"),
+                               F.explode(F.array(F.col("_bucket"), F.col("_bucket") - 1)).alias("_b2"),
+                               F.col("domain").alias("b"), F.col("_us").alias("t2"), F.col("n").alias("nb"))
+    pairs = a.join(b, (a["client"] == b["_c2"]) & (a["_bucket"] == b["_b2"]))
     pairs = pairs.filter((F.col("t2") > F.col("t")) & (F.col("t2") <= F.col("t") + width)
                          & (F.col("a") != F.col("b")))
     return (pairs.groupBy(F.col("a").alias("domain"), F.col("b").alias("related"))
             .agg(F.sum(F.col("na") * F.col("nb")).alias("score")))
 
 
+def follow_counts(points: DataFrame, within_seconds: int = DEFAULT_WITHIN_SECONDS) -> DataFrame:
+    """Follow-pair counts among all points of the log."""
+    return follow_counts_between(points, points, within_seconds)
+
+
 def top_k(scored: DataFrame, other: str, k: int) -> DataFrame:
     """Keep each domain's k highest scores, ties by the other name ascending; rank from 1.
 

@@ -26,8 +26,15 @@ def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, base_dir: str, name: str, max_files_per_trigger: int | None = None
                  ) -> DataFrame:
-    """Read one input table as a stream of files in arrival order."""
+    """Read one input table as a stream of files in arrival order.
+
+    ``<base>/<name>.parquet`` may be a folder that new part files land in, or
+    a single file, which is streamed by watching ``base`` for that name.
+    """
     reader = spark.readStream.schema(INPUT_TABLES[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(table_path(base_dir, name))
+    path = table_path(base_dir, name)
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(base_dir)
+    return reader.parquet(path)
