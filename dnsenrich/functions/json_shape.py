@@ -16,7 +16,7 @@ Rules shared by every shape:
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -96,10 +96,10 @@ class Pair:
 
 @dataclass(frozen=True)
 class Absent:
-    """Wraps a shape whose absent member reads as ``default`` rather than null."""
+    """Wraps a list shape whose absent member reads as an empty list of ``list_type``."""
 
     shape: object
-    default: Column = field(compare=False, default=None)
+    list_type: object = None
 
 
 def _scalar_ok(v: Column, shape: Scalar) -> Column:
@@ -168,5 +168,5 @@ def decode(v: Column, shape) -> tuple[Column, Column]:
         return F.when(arr.isNotNull(), F.struct(*values)), ok
     if isinstance(shape, Absent):
         val, ok = decode(v, shape.shape)
-        return F.when(v.isNull(), shape.default).otherwise(val), v.isNull() | ok
+        return F.when(v.isNull(), F.array().cast(shape.list_type)).otherwise(val), v.isNull() | ok
     raise TypeError(f"unknown shape {shape!r}")

@@ -70,11 +70,11 @@ SHAPES = {
                                nullable=False, required=True),
     "cooccurrences": J.Object((
         ("pfs2", J.Absent(J.Array(J.Pair(("domain", "score"), (_REQ_STR, _REQ_NUM)), nullable=False),
-                          _empty(T.ArrayType(S.COOCCURRENCE)))),
+                          T.ArrayType(S.COOCCURRENCE))),
     ), nullable=False, required=True),
     "related": J.Object((
         ("tb1", J.Absent(J.Array(J.Pair(("domain", "score"), (_REQ_STR, _REQ_TRUNC)), nullable=False),
-                         _empty(T.ArrayType(S.RELATED)))),
+                         T.ArrayType(S.RELATED))),
     ), nullable=False, required=True),
     "security": J.Object(tuple(
         (n, _GEO_LIST if isinstance(t, T.ArrayType) else _spark_to_shape(t)) for n, t in S.SECURITY_FIELDS
