@@ -16,6 +16,7 @@ Rules shared by every shape:
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -170,3 +171,67 @@ def decode(v: Column, shape) -> tuple[Column, Column]:
         val, ok = decode(v, shape.shape)
         return F.when(v.isNull(), F.array().cast(shape.list_type)).otherwise(val), v.isNull() | ok
     raise TypeError(f"unknown shape {shape!r}")
+
+
+# ------------------------------------------------------------------ fast path
+#
+# Most bodies are well formed.  For them one native call, ``schema_of_variant``,
+# describes every member's JSON type at once (list elements merged), and a
+# regular expression built from the shape checks it; the typed value is then a
+# single native cast.  Two things the merged schema cannot show are covered
+# conservatively: a JSON null hidden among list elements (any body containing
+# the text ``null`` takes the strict path) and pairs, whose positions merge into
+# VARIANT (shapes with pairs always take the strict path).
+
+_NUMBER_RE = r"(?:BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL\(\d+,\d+\))"
+_INTEGER_RE = r"(?:BIGINT|INT|SMALLINT|TINYINT)"
+_ANY_SCALAR_RE = r"(?:[A-Z]+|DECIMAL\(\d+,\d+\))"
+
+
+def schema_pattern(shape) -> str | None:
+    """Regular expression for ``schema_of_variant`` strings that satisfy ``shape``; None if not expressible."""
+    if isinstance(shape, Scalar):
+        base = {"integer": _INTEGER_RE, "number": _NUMBER_RE, "string": "STRING", "boolean": "BOOLEAN"}[shape.json]
+        return f"(?:{base}|VOID)" if shape.nullable else base
+    if isinstance(shape, Array):
+        inner = schema_pattern(shape.element)
+        if inner is None:
+            return None
+        arr = f"ARRAY<(?:{inner}|VOID)>"
+        return f"(?:{arr}|VOID)" if shape.nullable else arr
+    if isinstance(shape, Object):
+        entries, names = [], []
+        for name, sub in shape.fields:
+            p = schema_pattern(sub)
+            if p is None:
+                return None
+            entries.append(f"{re.escape(name)}: {p}")
+            names.append(re.escape(name))
+        unknown = f"(?!(?:{'|'.join(names)}): )[A-Za-z0-9_]+: {_ANY_SCALAR_RE}"
+        entry = "(?:" + "|".join(entries + [unknown]) + ")"
+        obj = f"OBJECT<(?:{entry}(?:, {entry})*)?>"
+        return f"(?:{obj}|VOID)" if shape.nullable else obj
+    return None
+
+
+def spark_type(shape) -> str:
+    """Spark DDL type of the value a shape decodes to."""
+    if isinstance(shape, Scalar):
+        return shape.spark
+    if isinstance(shape, Array):
+        return f"array<{spark_type(shape.element)}>"
+    if isinstance(shape, Object):
+        return "struct<" + ",".join(f"`{n}`:{spark_type(s)}" for n, s in shape.fields) + ">"
+    raise TypeError(f"no native type for {shape!r}")
+
+
+def decode_body(v: Column, shape, body: Column) -> tuple[Column, Column]:
+    """:func:`decode` with the native fast path for well-formed bodies; ``body`` is the JSON text."""
+    pattern = schema_pattern(shape)
+    slow_value, slow_ok = decode(v, shape)
+    if pattern is None:
+        return slow_value, slow_ok
+    fast = (v.isNotNull() & ~F.coalesce(body.contains("null"), F.lit(True))
+            & F.coalesce(F.schema_of_variant(v).rlike(f"^{pattern}$"), F.lit(False)))
+    value = F.when(fast, F.try_variant_get(v, "$", spark_type(shape))).otherwise(slow_value)
+    return value, F.when(fast, F.lit(True)).otherwise(slow_ok)

@@ -95,12 +95,12 @@ SHAPES = {
 }
 
 
-def decode_body(facet: str, parsed: Column, key: Column) -> tuple[Column, Column]:
+def decode_body(facet: str, parsed: Column, key: Column, body: Column) -> tuple[Column, Column]:
     """``(value, ok)`` of a parsed body for ``facet``; ``key`` locates the categorization record."""
     if facet == "categorization":
         record = F.try_element_at(J.as_object_map(parsed), key)
-        return J.decode(record, SHAPES[facet])
-    return J.decode(parsed, SHAPES[facet])
+        return J.decode_body(record, SHAPES[facet], body)
+    return J.decode_body(parsed, SHAPES[facet], body)
 
 
 def _payload_columns(facet: str, value: Column) -> list[Column]:
@@ -156,8 +156,9 @@ def decode_responses(responses: DataFrame, facet: str) -> DataFrame:
     """Decode a frame of responses (key, [rr_type], fetched_at, http_status, body, error) into facet rows."""
     key_names = S.FACET_KEYS[facet]
     keys = [F.col("key").alias(key_names[0])] + ([F.col("rr_type")] if len(key_names) == 2 else [])
-    staged = responses.select(*keys, "fetched_at", "http_status", "error", J.parse(F.col("body")).alias("_v"))
-    value, ok = decode_body(facet, F.col("_v"), F.col(key_names[0]))
+    staged = responses.select(*keys, "fetched_at", "http_status", "error", "body",
+                              J.parse(F.col("body")).alias("_v"))
+    value, ok = decode_body(facet, F.col("_v"), F.col(key_names[0]), F.col("body"))
     fetched_ok = F.col("error").isNull() & F.coalesce(F.col("http_status") == 200, F.lit(False))
     decoded = staged.select(*key_names, "fetched_at", "error",
                             (fetched_ok & F.col("_v").isNotNull() & ok).alias("_ok"),
@@ -180,7 +181,7 @@ def failure_reason(facet: Column, key: Column, parsed: Column, http_status: Colu
     """Why a single response cannot serve as a lookup result, or null when it can."""
     shape_ok = F.lit(False)
     for f in reversed(S.FACETS):
-        _, ok = decode_body(f, parsed, key)
+        _, ok = decode_body(f, parsed, key, body)
         shape_ok = F.when(facet == f, ok).otherwise(shape_ok)
     return (F.when(error.isNotNull(), error)
             .when(~F.coalesce(http_status == 200, F.lit(False)),
