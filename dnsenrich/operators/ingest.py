@@ -103,6 +103,23 @@ def decode_body(facet: str, parsed: Column, key: Column, body: Column) -> tuple[
     return J.decode_body(parsed, SHAPES[facet], body)
 
 
+_BUILT: dict = {}
+
+
+def _built(name: str, build):
+    """Expression trees are built once per Spark application and reused by every plan.
+
+    Building a facet decoder issues thousands of calls into the JVM; the finished
+    Column only refers to columns by name, so any DataFrame can reuse it.
+    """
+    from pyspark import SparkContext
+    sc = SparkContext._active_spark_context
+    key = (sc.applicationId if sc is not None else None, name)
+    if key not in _BUILT:
+        _BUILT[key] = build()
+    return _BUILT[key]
+
+
 def _payload_columns(facet: str, value: Column) -> list[Column]:
     """Facet payload columns, in table order, from a decoded value."""
     if facet == "categorization":
@@ -158,16 +175,19 @@ def decode_responses(responses: DataFrame, facet: str) -> DataFrame:
     keys = [F.col("key").alias(key_names[0])] + ([F.col("rr_type")] if len(key_names) == 2 else [])
     staged = responses.select(*keys, "fetched_at", "http_status", "error", "body",
                               J.parse(F.col("body")).alias("_v"))
-    value, ok = decode_body(facet, F.col("_v"), F.col(key_names[0]), F.col("body"))
-    fetched_ok = F.col("error").isNull() & F.coalesce(F.col("http_status") == 200, F.lit(False))
-    decoded = staged.select(*key_names, "fetched_at", "error",
-                            (fetched_ok & F.col("_v").isNotNull() & ok).alias("_ok"),
-                            value.alias("_value"))
-    cols = _payload_columns(facet, F.col("_value"))
-    names = [n for n, _ in S.FACET_PAYLOAD[facet]]
-    payload = [F.when(F.col("_ok"), c).alias(n) for c, n in zip(cols, names)]
-    error = F.when(F.col("_ok"), F.lit(None).cast("string")).otherwise(F.coalesce(F.col("error"),
-                                                                              F.lit("undecodable")))
+
+    def build():
+        value, ok = decode_body(facet, F.col("_v"), F.col(key_names[0]), F.col("body"))
+        fetched_ok = F.col("error").isNull() & F.coalesce(F.col("http_status") == 200, F.lit(False))
+        cols = _payload_columns(facet, F.col("_value"))
+        names = [n for n, _ in S.FACET_PAYLOAD[facet]]
+        payload = [F.when(F.col("_ok"), c).alias(n) for c, n in zip(cols, names)]
+        error = F.when(F.col("_ok"), F.lit(None).cast("string")).otherwise(
+            F.coalesce(F.col("error"), F.lit("undecodable")))
+        return (fetched_ok & F.col("_v").isNotNull() & ok).alias("_ok"), value.alias("_value"), payload, error
+
+    ok_col, value_col, payload, error = _built(f"decode:{facet}", build)
+    decoded = staged.select(*key_names, "fetched_at", "error", ok_col, value_col)
     return decoded.select(*key_names, *payload, "fetched_at", error.alias("error"))
 
 
@@ -198,8 +218,8 @@ def quarantine_responses(raw: DataFrame) -> DataFrame:
     removes exact repeats.
     """
     staged = raw.select("*", J.parse(F.col("body")).alias("_v"))
-    reason = failure_reason(F.col("facet"), F.col("key"), F.col("_v"), F.col("http_status"), F.col("body"),
-                            F.col("error"))
+    reason = _built("failure_reason", lambda: failure_reason(
+        F.col("facet"), F.col("key"), F.col("_v"), F.col("http_status"), F.col("body"), F.col("error")))
     failing = staged.select(*S.RAW_RESPONSES.fieldNames(), reason.alias("reason")).filter(
         F.col("reason").isNotNull())
     return (failing.dropDuplicates(S.RAW_RESPONSES.fieldNames())

@@ -45,8 +45,8 @@ def facet_tables(state: DataFrame) -> dict[str, DataFrame]:
 def state_summary(state: DataFrame) -> DataFrame:
     """``(facet, key, rr_type, fetched_at, failed)`` of every key in the state."""
     parsed = state.select("*", ingest.J.parse(F.col("body")).alias("_v"))
-    reason = ingest.failure_reason(F.col("facet"), F.col("key"), F.col("_v"), F.col("http_status"),
-                                   F.col("body"), F.col("error"))
+    reason = ingest._built("failure_reason", lambda: ingest.failure_reason(
+        F.col("facet"), F.col("key"), F.col("_v"), F.col("http_status"), F.col("body"), F.col("error")))
     return parsed.select("facet", "key", "rr_type", "fetched_at", reason.isNotNull().alias("failed"))
 
 

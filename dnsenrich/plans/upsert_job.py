@@ -78,12 +78,16 @@ def upsert_enrichment(spark: SparkSession, base: str, root: str) -> DataFrame:
     stored = SnapshotTable(spark, os.path.join(root, "enrichment"), ENRICHMENT_SCHEMA)
 
     def refresh(day: int, before: DataFrame, after: DataFrame) -> None:
-        affected = U.affected_requests(requests, U.changed_keys(before, after))
-        facets = U.facet_tables(after)
+        affected = U.affected_requests(requests, U.changed_keys(before, after)).persist()
+        # Decode only the responses of the affected requests' keys.
+        keys = affected.select(F.col("domain").alias("key")).distinct()
+        relevant = after.filter(F.col("facet").isin(*S.DOMAIN_FACETS)).join(keys, "key", "left_semi")
+        facets = U.facet_tables(relevant)
         fresh = U.enrichment_rows(affected, {f: facets[f] for f in S.DOMAIN_FACETS})
         previous = stored.read_latest(below=day)
         kept = previous.join(affected.select("request_id"), "request_id", "left_anti")
         stored.write(kept.unionByName(fresh), day)
+        affected.unpersist()
 
     resume = stored.latest()
     merge_days(spark, read_table(spark, base, "raw_responses"), root, on_day=refresh,
