@@ -50,4 +50,5 @@ def write_header_only(spark: SparkSession, path: str, columns: Sequence[str]) ->
 def read_tsv(spark: SparkSession, path: str) -> DataFrame:
     """Read a report written by :func:`write_tsv`; every cell is a string."""
     opts = dict(TSV_OPTIONS, multiLine="true")
-    return spark.read.options(**opts).csv(path)
+    # Every cell is text, so an empty cell reads back as '' rather than null.
+    return spark.read.options(**opts).csv(path).na.fill("")
