@@ -93,27 +93,31 @@ def label_table(category_labels: DataFrame) -> DataFrame:
 CATEGORY_LISTS = ("security_categories", "content_categories")
 
 
-def apply_labels(categorization: DataFrame, category_labels: DataFrame, broadcast_limit: int = 1_000_000
+def apply_labels(categorization: DataFrame, category_labels: DataFrame, literal_limit: int = 10_000
                  ) -> DataFrame:
     """The categorization facet with category ids replaced by names; other columns unchanged.
 
     The label table is bounded by the number of categories.  When a count
-    confirms it holds at most ``broadcast_limit`` ids it becomes one map in a
-    single-row broadcast, looked up per element with no shuffle of the facet.
-    A larger table is joined element by element instead.
+    confirms it holds at most ``literal_limit`` ids, its rows become one map
+    literal inside the projection: each element is looked up in place, with no
+    join and no shuffle of the facet.  A larger table is joined element by
+    element instead.
     """
     labels = label_table(category_labels)
-    if labels.count() > broadcast_limit:
+    if labels.count() > literal_limit:
         return _label_by_join(categorization, labels)
-    mapping = labels.agg(F.map_from_entries(F.collect_list(F.struct("id", "label"))).alias("_labels"))
-    # The right side is exactly one row, so this is a map lookup per row, not a product.
-    joined = categorization.crossJoin(F.broadcast(mapping))
+    pairs = sorted((r.id, r.label) for r in labels.collect())
+    if pairs:
+        mapping = F.map_from_arrays(F.array(*[F.lit(i) for i, _ in pairs]),
+                                    F.array(*[F.lit(v) for _, v in pairs]))
+    else:
+        mapping = F.create_map().cast(T.MapType(T.StringType(), T.StringType()))
 
     def relabel(c):
-        return F.transform(F.col(c), lambda x: F.coalesce(F.try_element_at(F.col("_labels"), x), x)).alias(c)
+        return F.transform(F.col(c), lambda x: F.coalesce(F.try_element_at(mapping, x), x)).alias(c)
 
-    cols = [relabel(c) if c in CATEGORY_LISTS else F.col(c) for c in categorization.columns]
-    return joined.select(*cols)
+    return categorization.select(*[relabel(c) if c in CATEGORY_LISTS else F.col(c)
+                                   for c in categorization.columns])
 
 
 def label_categories(categorization: DataFrame, category_labels: DataFrame) -> DataFrame:

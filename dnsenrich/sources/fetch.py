@@ -26,24 +26,6 @@ from dnsenrich import schemas as S
 FetchFn = Callable[[dict], "tuple[int | None, str | None]"]
 
 
-def _one(fetch: FetchFn, row: dict, max_attempts: int, backoff_seconds: float) -> dict:
-    status, body, error, attempts = None, None, None, 0
-    while attempts < max_attempts:
-        attempts += 1
-        try:
-            status, body = fetch(row)
-            error = None if status == 200 else f"http_{status}"
-        except Exception:  # a transport failure: retried like a server error
-            status, body, error = None, None, "timeout"
-        if error is None or (status is not None and 400 <= status < 500):
-            break
-        if attempts < max_attempts and backoff_seconds > 0:
-            time.sleep(backoff_seconds * (2 ** (attempts - 1)))
-    return {"facet": row["facet"], "key": row["key"], "rr_type": row["rr_type"],
-            "fetched_at": dt.datetime.now(dt.timezone.utc), "http_status": status, "attempts": attempts,
-            "body": body if error is None else (body or None), "error": error}
-
-
 def fetch_responses(needed: DataFrame, fetch: FetchFn, partitions: int = 8, max_attempts: int = 6,
                     backoff_seconds: float = 0.0) -> DataFrame:
     """Fetch every distinct ``(facet, key, rr_type)`` of ``needed``; rows follow the raw-response schema.
@@ -52,11 +34,30 @@ def fetch_responses(needed: DataFrame, fetch: FetchFn, partitions: int = 8, max_
     ``(http_status, body)`` or raises on a transport failure.
     """
     lookups = needed.dropDuplicates(["facet", "key", "rr_type"]).repartition(partitions, "facet", "key")
+    # The task closures capture plain values only, so a worker needs nothing beyond pandas to run them.
+    columns = S.RAW_RESPONSES.fieldNames()
+
+    def one(row: dict) -> dict:
+        status, body, error, attempts = None, None, None, 0
+        while attempts < max_attempts:
+            attempts += 1
+            try:
+                status, body = fetch(row)
+                error = None if status == 200 else f"http_{status}"
+            except Exception:  # a transport failure: retried like a server error
+                status, body, error = None, None, "timeout"
+            if error is None or (status is not None and 400 <= status < 500):
+                break
+            if attempts < max_attempts and backoff_seconds > 0:
+                time.sleep(backoff_seconds * (2 ** (attempts - 1)))
+        return {"facet": row["facet"], "key": row["key"], "rr_type": row["rr_type"],
+                "fetched_at": dt.datetime.now(dt.timezone.utc), "http_status": status, "attempts": attempts,
+                "body": body if error is None else (body or None), "error": error}
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = [_one(fetch, r, max_attempts, backoff_seconds) for r in pdf.to_dict("records")]
-            out = pd.DataFrame(rows, columns=S.RAW_RESPONSES.fieldNames())
+            rows = [one(r) for r in pdf.to_dict("records")]
+            out = pd.DataFrame(rows, columns=columns)
             out["http_status"] = out["http_status"].astype("Int32")
             out["attempts"] = out["attempts"].astype("int32")
             yield out

@@ -122,3 +122,38 @@ def test_lookups_keep_every_request(spark, case):
     with pytest.raises(ValueError):
         from dnsenrich.operators.lookup import check_record_type
         check_record_type("a")
+
+
+def _labels(spark, base):
+    """id -> least non-null label (code-point order equals UTF-8 byte order)."""
+    out = {}
+    for r in read_table(spark, base, "category_labels").collect():
+        if r.label is not None and (r.id not in out or r.label < out[r.id]):
+            out[r.id] = r.label
+    return out
+
+
+def test_labelled_categories(spark, case):
+    base, requests, state = case
+    names = _labels(spark, base)
+
+    def relabel(ids):
+        return None if ids is None else [names.get(i, i) for i in ids]
+
+    ok = {d: v for d, (err, v) in state["categorization"].items() if err is None}
+    got = {r.domain: r for r in jobs.label_categories_job(spark, base).collect()}
+    assert set(got) == set(ok)
+    for d, v in ok.items():
+        assert got[d].status == v["status"]
+        assert got[d].security_categories == relabel(v["security_categories"])
+        assert got[d].content_categories == relabel(v["content_categories"])
+    report = {r.request_id: r for r in jobs.report_labelled_categories_job(spark, base).collect()}
+    expected = {}
+    for r in requests:
+        d = _line(r["line"])
+        if r["kind"] == "domain" and d in ok:
+            v = ok[d]
+            expected[r["request_id"]] = (d, str(v["status"] or 0),
+                                         ", ".join(relabel(v["security_categories"]) or []),
+                                         ", ".join(relabel(v["content_categories"]) or []))
+    assert {k: (x.Domain, x.Status, x.SecurityCategories, x.ContentCategories) for k, x in report.items()} == expected
