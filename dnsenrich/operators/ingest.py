@@ -169,15 +169,41 @@ def newest_responses(raw: DataFrame, facet: str) -> DataFrame:
             .select(*keys, "r.fetched_at", "r.http_status", "r.body", "r.error"))
 
 
+def newest_per_lookup(rows: DataFrame) -> DataFrame:
+    """One response per ``(facet, key, rr_type)`` over all facets in a single grouped pass.
+
+    The winner is the one :func:`newest_responses` picks; because that choice is
+    a maximum, reducing these rows again by ``key`` alone gives the same
+    result as reducing the raw rows, which is how the facets keyed without a
+    record type are read from it.
+    """
+    newest = F.max_by(F.struct("fetched_at", "http_status", "body", "error"), F.struct("fetched_at", "body"))
+    return (rows.groupBy("facet", "key", "rr_type").agg(newest.alias("r"))
+            .select("facet", "key", "rr_type", "r.fetched_at", "r.http_status", "r.body", "r.error"))
+
+
+def facet_from_newest(newest: DataFrame, facet: str) -> DataFrame:
+    """The typed table of ``facet`` from a :func:`newest_per_lookup` frame (or a stored copy of it)."""
+    rows = newest.filter(F.col("facet") == facet)
+    if facet not in S.HISTORY_FACETS:
+        rows = newest_responses(rows, facet)
+    return decode_responses(rows, facet)
+
+
+def _shape(facet: str) -> tuple[Column, Column]:
+    """Cached ``(value, ok)`` of ``facet`` over the columns ``_v`` (parsed body), ``key`` and ``body``."""
+    return _built(f"shape:{facet}", lambda: decode_body(facet, F.col("_v"), F.col("key"), F.col("body")))
+
+
 def decode_responses(responses: DataFrame, facet: str) -> DataFrame:
     """Decode a frame of responses (key, [rr_type], fetched_at, http_status, body, error) into facet rows."""
     key_names = S.FACET_KEYS[facet]
-    keys = [F.col("key").alias(key_names[0])] + ([F.col("rr_type")] if len(key_names) == 2 else [])
+    keys = ["key"] + (["rr_type"] if len(key_names) == 2 else [])
     staged = responses.select(*keys, "fetched_at", "http_status", "error", "body",
                               J.parse(F.col("body")).alias("_v"))
 
     def build():
-        value, ok = decode_body(facet, F.col("_v"), F.col(key_names[0]), F.col("body"))
+        value, ok = _shape(facet)
         fetched_ok = F.col("error").isNull() & F.coalesce(F.col("http_status") == 200, F.lit(False))
         cols = _payload_columns(facet, F.col("_value"))
         names = [n for n, _ in S.FACET_PAYLOAD[facet]]
@@ -187,8 +213,9 @@ def decode_responses(responses: DataFrame, facet: str) -> DataFrame:
         return (fetched_ok & F.col("_v").isNotNull() & ok).alias("_ok"), value.alias("_value"), payload, error
 
     ok_col, value_col, payload, error = _built(f"decode:{facet}", build)
-    decoded = staged.select(*key_names, "fetched_at", "error", ok_col, value_col)
-    return decoded.select(*key_names, *payload, "fetched_at", error.alias("error"))
+    decoded = staged.select(*keys, "fetched_at", "error", ok_col, value_col)
+    return decoded.select(F.col("key").alias(key_names[0]), *keys[1:], *payload, "fetched_at",
+                          error.alias("error"))
 
 
 def ingest_facet(raw: DataFrame, facet: str) -> DataFrame:
@@ -196,18 +223,24 @@ def ingest_facet(raw: DataFrame, facet: str) -> DataFrame:
     return decode_responses(newest_responses(raw, facet), facet)
 
 
-def failure_reason(facet: Column, key: Column, parsed: Column, http_status: Column, body: Column,
-                   error: Column) -> Column:
-    """Why a single response cannot serve as a lookup result, or null when it can."""
-    shape_ok = F.lit(False)
-    for f in reversed(S.FACETS):
-        _, ok = decode_body(f, parsed, key, body)
-        shape_ok = F.when(facet == f, ok).otherwise(shape_ok)
-    return (F.when(error.isNotNull(), error)
-            .when(~F.coalesce(http_status == 200, F.lit(False)),
-                  F.concat(F.lit("http_"), F.coalesce(http_status.cast("string"), F.lit("null"))))
-            .when(body.isNull() | (body == ""), F.lit("empty"))
-            .when(parsed.isNull() | ~shape_ok, F.lit("undecodable")))
+def failure_reason() -> Column:
+    """Why one response cannot serve as a lookup result, or null when it can.
+
+    Reads the columns ``facet``, ``key``, ``http_status``, ``body``, ``error``
+    and ``_v`` (the parsed body); a facet outside the eight always fails.
+    """
+    def build():
+        facet = F.col("facet")
+        shape_ok = F.lit(False)
+        for f in reversed(S.FACETS):
+            shape_ok = F.when(facet == f, _shape(f)[1]).otherwise(shape_ok)
+        http_status, body, error = F.col("http_status"), F.col("body"), F.col("error")
+        return (F.when(error.isNotNull(), error)
+                .when(~F.coalesce(http_status == 200, F.lit(False)),
+                      F.concat(F.lit("http_"), F.coalesce(http_status.cast("string"), F.lit("null"))))
+                .when(body.isNull() | (body == ""), F.lit("empty"))
+                .when(F.col("_v").isNull() | ~shape_ok, F.lit("undecodable")))
+    return _built("failure_reason", build)
 
 
 def quarantine_responses(raw: DataFrame) -> DataFrame:
@@ -218,8 +251,7 @@ def quarantine_responses(raw: DataFrame) -> DataFrame:
     removes exact repeats.
     """
     staged = raw.select("*", J.parse(F.col("body")).alias("_v"))
-    reason = _built("failure_reason", lambda: failure_reason(
-        F.col("facet"), F.col("key"), F.col("_v"), F.col("http_status"), F.col("body"), F.col("error")))
+    reason = failure_reason()
     failing = staged.select(*S.RAW_RESPONSES.fieldNames(), reason.alias("reason")).filter(
         F.col("reason").isNotNull())
     return (failing.dropDuplicates(S.RAW_RESPONSES.fieldNames())

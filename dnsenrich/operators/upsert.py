@@ -26,27 +26,18 @@ STATE_SCHEMA = T.StructType([f for f in S.RAW_RESPONSES.fields if f.name != "att
 def merge_newest(state: DataFrame, batch: DataFrame) -> DataFrame:
     """Newest response per (facet, key, rr_type) over the stored state and a batch."""
     rows = state.select(*STATE_SCHEMA.fieldNames()).unionByName(batch.select(*STATE_SCHEMA.fieldNames()))
-    newest = F.max_by(F.struct("fetched_at", "http_status", "body", "error"), F.struct("fetched_at", "body"))
-    return (rows.groupBy("facet", "key", "rr_type").agg(newest.alias("r"))
-            .select("facet", "key", "rr_type", "r.fetched_at", "r.http_status", "r.body", "r.error"))
+    return ingest.newest_per_lookup(rows)
 
 
 def facet_tables(state: DataFrame) -> dict[str, DataFrame]:
     """The eight facet tables decoded from the newest-response state."""
-    out = {}
-    for facet in S.FACETS:
-        rows = state.filter(F.col("facet") == facet)
-        if facet not in S.HISTORY_FACETS:
-            rows = ingest.newest_responses(rows, facet)
-        out[facet] = ingest.decode_responses(rows, facet)
-    return out
+    return {facet: ingest.facet_from_newest(state, facet) for facet in S.FACETS}
 
 
 def state_summary(state: DataFrame) -> DataFrame:
     """``(facet, key, rr_type, fetched_at, failed)`` of every key in the state."""
     parsed = state.select("*", ingest.J.parse(F.col("body")).alias("_v"))
-    reason = ingest._built("failure_reason", lambda: ingest.failure_reason(
-        F.col("facet"), F.col("key"), F.col("_v"), F.col("http_status"), F.col("body"), F.col("error")))
+    reason = ingest.failure_reason()
     return parsed.select("facet", "key", "rr_type", "fetched_at", reason.isNotNull().alias("failed"))
 
 
