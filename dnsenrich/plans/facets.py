@@ -13,10 +13,14 @@ import os
 from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 
 from dnsenrich import schemas as S
 from dnsenrich.operators import ingest
 
+# The newest-response copy: the raw columns without ``attempts``.
+NEWEST_SCHEMA = T.StructType([f for f in S.RAW_RESPONSES.fields if f.name != "attempts"])
+
 
 def facets_from_raw(raw: DataFrame, facets: Iterable[str] = S.FACETS) -> dict[str, DataFrame]:
     return {f: ingest.ingest_facet(raw, f) for f in facets}
@@ -41,3 +45,21 @@ def read_facet(spark: SparkSession, root: str, facet: str) -> DataFrame:
 
 def read_facets(spark: SparkSession, root: str, facets: Iterable[str] = S.FACETS) -> dict[str, DataFrame]:
     return {f: read_facet(spark, root, f) for f in facets}
+
+
+def store_facets_from_raw(spark: SparkSession, raw: DataFrame, root: str, facets: Iterable[str] = S.FACETS
+                          ) -> dict[str, DataFrame]:
+    """Write the facet tables built from ``raw`` under ``root`` and return them read back.
+
+    The raw table is read once: one grouped pass keeps the newest response per
+    ``(facet, key, rr_type)`` and is written to ``root/newest`` partitioned by
+    facet, and each facet table is decoded from its own partition of that copy.
+    """
+    facets = list(facets)
+    newest_path = os.path.join(root, "newest")
+    wanted = raw.filter(raw["facet"].isin(*facets))
+    ingest.newest_per_lookup(wanted).write.mode("overwrite").partitionBy("facet").parquet(newest_path)
+    newest = spark.read.schema(NEWEST_SCHEMA).parquet(newest_path)
+    for facet in facets:
+        write_facet(ingest.facet_from_newest(newest, facet), root, facet)
+    return read_facets(spark, root, facets)

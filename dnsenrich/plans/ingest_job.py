@@ -6,38 +6,27 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dnsenrich import schemas as S
 from dnsenrich.operators import fetch_plan, ingest
-from dnsenrich.plans.facets import read_facets, write_facet
+from dnsenrich.plans.facets import store_facets_from_raw
 from dnsenrich.session import scratch_dir
 from dnsenrich.sources.tables import read_table
 
-# The newest-response copy: the raw columns without ``attempts``.
-NEWEST_SCHEMA = T.StructType([f for f in S.RAW_RESPONSES.fields if f.name != "attempts"])
-
 
 def ingest_all_facets(spark: SparkSession, raw: DataFrame, out_root: str) -> DataFrame:
     """Write the eight facet tables and the quarantine under ``out_root``; return counts per facet.
 
-    The raw table is read twice in all, not once per facet: one grouped pass
-    keeps the newest response per ``(facet, key, rr_type)`` and is written to
-    ``out_root/newest`` partitioned by facet, and each facet table is decoded
-    from its own partition of that copy.  The quarantine judges every raw row
-    in a second pass.  The ``newest`` table is also the state that day-by-day
-    upserts continue from.
+    The raw table is read twice in all, not once per facet: once for the
+    newest response per lookup, from which every facet table is decoded
+    (:func:`store_facets_from_raw`), and once for the quarantine, which judges
+    every raw row.
 
     Output folders are overwritten, so a rerun over the same input gives the
     same tables and counts.  Counts are read back from the written tables.
     """
-    newest_path = os.path.join(out_root, "newest")
-    ingest.newest_per_lookup(raw).write.mode("overwrite").partitionBy("facet").parquet(newest_path)
-    newest = spark.read.schema(NEWEST_SCHEMA).parquet(newest_path)
-    for facet in S.FACETS:
-        write_facet(ingest.facet_from_newest(newest, facet), out_root, facet)
+    stored = store_facets_from_raw(spark, raw, out_root)
     ingest.quarantine_responses(raw).write.mode("overwrite").parquet(os.path.join(out_root, "quarantine"))
-    stored = read_facets(spark, out_root)
     quarantined = (spark.read.parquet(os.path.join(out_root, "quarantine"))
                    .groupBy("facet").agg(F.count(F.lit(1)).alias("quarantined")))
     counts = None
