@@ -11,14 +11,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dnsenrich import schemas as S
 from dnsenrich.operators import upsert as U
 from dnsenrich.plans.facets import write_facet
-from dnsenrich.plans.store import SnapshotTable
+from dnsenrich.plans.store import SnapshotTable, utc_day
 from dnsenrich.session import scratch_dir
 from dnsenrich.sources.domain_list import scan_domain_list
 from dnsenrich.sources.tables import read_table
@@ -30,11 +30,6 @@ ENRICHMENT_SCHEMA = T.StructType([
 ])
 
 
-def utc_day(ts: Column) -> Column:
-    """Days since 1970-01-01 of an instant, in UTC whatever the session time zone."""
-    return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int")
-
-
 def _days(raw: DataFrame) -> list[int]:
     """The batch numbers present: one small value per day, never the rows themselves."""
     return sorted(r.d for r in raw.select(utc_day(F.col("fetched_at")).alias("d")).distinct().collect())
