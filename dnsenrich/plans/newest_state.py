@@ -1,0 +1,56 @@
+"""The newest-response state kept as per-batch deltas plus compacted snapshots.
+
+Merging responses keeps, per ``(facet, key, rr_type)``, the response with the
+latest ``fetched_at`` (ties to the greater body).  That is a maximum, so it is
+associative and idempotent, and the state after batch ``b`` is the maximum over
+the newest snapshot at or below ``b`` and every delta after it.  Each batch
+therefore writes only its own delta (its newest response per lookup, overwriting
+that batch's folder, so a replayed batch writes the same rows), and every
+``compact_every`` batches one compaction folds the deltas into a snapshot.  The
+write per batch grows with the batch, not with the state; readers pay for at
+most ``compact_every`` deltas on top of a snapshot.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+
+from dnsenrich.operators import ingest
+from dnsenrich.operators import upsert as U
+from dnsenrich.plans.store import LedgerTable, SnapshotTable
+
+
+class NewestState:
+    def __init__(self, spark: SparkSession, root: str, compact_every: int = 8):
+        self.spark = spark
+        self.deltas = LedgerTable(spark, os.path.join(root, "deltas"), U.STATE_SCHEMA)
+        self.snapshots = SnapshotTable(spark, os.path.join(root, "snapshots"), U.STATE_SCHEMA)
+        self.compact_every = max(1, int(compact_every))
+
+    def batches(self) -> list[int]:
+        return self.deltas.batches()
+
+    def latest(self) -> int | None:
+        done = self.batches()
+        return done[-1] if done else None
+
+    def merge(self, rows: DataFrame, batch: int) -> None:
+        """Commit ``rows`` (raw-response rows) as batch ``batch``; compact when due."""
+        self.deltas.write(ingest.newest_per_lookup(rows.select(*U.STATE_SCHEMA.fieldNames())), batch)
+        done = [b for b in self.batches() if b <= batch]
+        base = self.snapshots.latest(below=batch + 1)
+        pending = [b for b in done if base is None or b > base]
+        if len(pending) >= self.compact_every:
+            self.snapshots.write(self.read(batch), batch)
+
+    def read(self, upto: int | None = None) -> DataFrame:
+        """The state after batch ``upto`` (after every committed batch when None)."""
+        limit = (1 << 62) if upto is None else upto
+        base = self.snapshots.latest(below=limit + 1)
+        later = [b for b in self.batches() if (base is None or b > base) and b <= limit]
+        rows = self.snapshots.read(base)
+        if later:
+            rows = rows.unionByName(self.deltas.read_batches(later))
+        return ingest.newest_per_lookup(rows)

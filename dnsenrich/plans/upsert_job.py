@@ -1,10 +1,11 @@
 """Day-by-day upkeep of stored facet and enrichment tables.
 
 Raw responses arrive in daily batches (UTC date of ``fetched_at``).  Each day
-is merged into the newest-response state, committed as a snapshot numbered by
-the day, and the stored enrichment is refreshed only for requests whose facet
-rows changed.  A stopped run resumes with the first day after the newest
-committed snapshot; re-merging a committed day rewrites identical rows.
+is merged into the newest-response state (:class:`NewestState`: the day's own
+delta, numbered by the day, plus periodic compactions), and the stored
+enrichment is refreshed only for requests whose facet rows changed.  A stopped
+run resumes with the first day after the newest committed day; re-merging a
+committed day rewrites identical rows.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from pyspark.sql import types as T
 from dnsenrich import schemas as S
 from dnsenrich.operators import upsert as U
 from dnsenrich.plans.facets import write_facet
+from dnsenrich.plans.newest_state import NewestState
 from dnsenrich.plans.store import SnapshotTable, utc_day
 from dnsenrich.session import scratch_dir
 from dnsenrich.sources.domain_list import scan_domain_list
@@ -36,28 +38,27 @@ def _days(raw: DataFrame) -> list[int]:
 
 
 def merge_days(spark: SparkSession, raw: DataFrame, root: str, on_day=None, resume_after: int | None = None
-               ) -> SnapshotTable:
+               ) -> NewestState:
     """Merge raw responses day by day into the newest-response state under ``root/state``.
 
-    Days up to ``resume_after`` (default: the newest committed state) are skipped.
+    Days up to ``resume_after`` (default: the newest committed day) are skipped.
+    ``on_day(day, before, after)`` sees the state before and after each merged day.
     """
-    state = SnapshotTable(spark, os.path.join(root, "state"), U.STATE_SCHEMA)
+    state = NewestState(spark, os.path.join(root, "state"))
     done = state.latest() if resume_after is None else resume_after
     for day in _days(raw):
         if done is not None and day <= done:
             continue
-        before = state.read_latest(below=day)
-        merged = U.merge_newest(before, raw.filter(utc_day(F.col("fetched_at")) == day))
-        state.write(merged, day)
+        state.merge(raw.filter(utc_day(F.col("fetched_at")) == day), day)
         if on_day is not None:
-            on_day(day, before, state.read(day))
+            on_day(day, state.read(day - 1), state.read(day))
     return state
 
 
 def upsert_facet_tables(spark: SparkSession, base: str, root: str) -> DataFrame:
     """Merge every day's responses into stored state and facet tables; summarise the final state."""
     state = merge_days(spark, read_table(spark, base, "raw_responses"), root)
-    final = state.read_latest()
+    final = state.read()
     for facet, table in U.facet_tables(final).items():
         write_facet(table, os.path.join(root, "facets"), facet)
     return U.state_summary(final)

@@ -78,7 +78,7 @@ def test_stream_enrich_and_ingest(spark, odd):
     batch = jobs.enrich_domains_job(spark, odd)
     assert sorted(r.request_id for r in streamed.collect()) == sorted(r.request_id for r in batch.collect())
     state = _restartable(spark, odd, "raw_responses", lambda s, o: SJ.stream_ingest_responses(spark, s, o))
-    summary = U.state_summary(state.read_latest())
+    summary = U.state_summary(state.read())
     one_shot = U.state_summary(U.merge_newest(read_table(spark, odd, "raw_responses").limit(0),
                                               read_table(spark, odd, "raw_responses")))
     assert_same_rows(spark_rows(summary), spark_rows(one_shot), ["facet", "key", "rr_type"])
