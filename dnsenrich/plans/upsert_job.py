@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from dnsenrich import schemas as S
 from dnsenrich.operators import upsert as U
 from dnsenrich.plans.facets import write_facet
-from dnsenrich.plans.newest_state import NewestState
+from dnsenrich.plans.delta_state import NewestState
 from dnsenrich.plans.store import SnapshotTable, utc_day
 from dnsenrich.session import scratch_dir
 from dnsenrich.sources.domain_list import scan_domain_list

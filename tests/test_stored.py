@@ -51,12 +51,12 @@ def _restartable(spark, odd, name, run):
 def test_stream_geodiversity_and_pairs(spark, odd):
     counts = _restartable(spark, odd, "dns_queries", lambda s, o: SJ.stream_visitor_geodiversity(spark, s, o))
     batch = D.visitor_geodiversity(read_table(spark, odd, "dns_queries"))
-    assert_same_rows(spark_rows(SJ._ratios(counts.read_latest())), spark_rows(batch), ["domain", "country_code"])
+    assert_same_rows(spark_rows(SJ._ratios(counts.read())), spark_rows(batch), ["domain", "country_code"])
     pairs = _restartable(spark, odd, "dns_queries", lambda s, o: SJ.stream_follow_counts(spark, s, o))
-    related = D.top_k(pairs.read_latest(), "related", 10).select("domain", "related", "score", "rank")
+    related = D.top_k(pairs.read(), "related", 10).select("domain", "related", "score", "rank")
     assert_same_rows(spark_rows(related), spark_rows(D.build_related(read_table(spark, odd, "dns_queries"))),
                      ["domain", "related"])
-    cooc = D.normalise_top_k(D.cooccurrence_counts(pairs.read_latest()), 10)
+    cooc = D.normalise_top_k(D.cooccurrence_counts(pairs.read()), 10)
     assert_same_rows(spark_rows(cooc), spark_rows(D.build_cooccurrences(read_table(spark, odd, "dns_queries"))),
                      ["domain", "cooccurring"])
 
