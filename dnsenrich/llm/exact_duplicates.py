@@ -1,8 +1,9 @@
 """Exact duplicates by sorting content.
 
 Texts without their white space are range-partitioned at sampled splitters and sorted, which puts equal texts side by side, and
-neighbours are compared in full.  The sort key ends in a few hashed bits of the document, so a run of equal texts that is too long
-for one partition is cut by the splitters like any other range; the parts of a run are then joined by digest, on rows without text.
+neighbours are compared in full.  Splitters hold only the beginning of a text and a hash of the rest, so that samples of long texts don't
+burden the driver.  The sort key ends in a few hashed bits of the document: a run of equal texts that is too long for one partition is
+cut by the splitters like any other range, and its parts are then joined by digest, on rows without text.
 
 Of equal texts, the row with the most characters in the original text stays, then the one with the smallest ``doc_id``.
 
@@ -19,15 +20,17 @@ from dnsenrich.llm.tables import SPACES, stored, text_or_empty
 
 #: Into so many pieces, at most, a run of equal texts can be cut.
 PIECES = 1024
+#: Characters of a text that its splitter holds.
+START = 32
 
 
 def mark_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``."""
     text = text_or_empty()
     bare = F.regexp_replace(text, f"[{SPACES}]+", "")
-    rows = docs.select("doc_id", bare.alias("bare"), F.char_length(text).alias("chars"), F.pmod(F.xxhash64("doc_id"), F.lit(PIECES)).cast("int").alias("piece"))
-    ranged = rows.repartitionByRange("bare", "piece")
-    best_first = Window.partitionBy("bare", "piece").orderBy(F.col("chars").desc(), F.col("doc_id").asc_nulls_last())
+    rows = docs.select("doc_id", bare.alias("bare"), F.substring(bare, 1, START).alias("start"), F.xxhash64(bare).alias("rest"), F.char_length(text).alias("chars"), F.pmod(F.xxhash64("doc_id"), F.lit(PIECES)).cast("int").alias("piece"))
+    ranged = rows.repartitionByRange("start", "rest", "piece")
+    best_first = Window.partitionBy("start", "rest", "piece", "bare").orderBy(F.col("chars").desc(), F.col("doc_id").asc_nulls_last())
     run = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     runs = ranged.select("doc_id", "chars", F.sha2(F.col("bare"), 256).alias("text_sha256"), F.row_number().over(best_first).alias("nth"), F.count("*").over(run).alias("run_size"))
     members = stored(runs, "sorted-runs")
