@@ -1,11 +1,11 @@
 """Day-by-day upkeep of stored facet and enrichment tables.
 
-Raw responses arrive in daily batches (UTC date of ``fetched_at``).  Each day
-is merged into the newest-response state (:class:`NewestState`: the day's own
-delta, numbered by the day, plus periodic compactions), and the stored
-enrichment is refreshed only for requests whose facet rows changed.  A stopped
-run resumes with the first day after the newest committed day; re-merging a
-committed day rewrites identical rows.
+Raw responses are merged by UTC day of ``fetched_at`` into the newest-response
+state (:class:`NewestState`).  Each merge has a number of its own, one above the
+last, and a ledger keeps the row count and content hash that each day had when
+it was merged.  A later run merges every day that is new or has changed since,
+so responses that arrive late are not lost, whatever was committed or compacted
+meanwhile.  The newest response per key wins, so merging a day again is safe.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from dnsenrich import schemas as S
 from dnsenrich.operators import upsert as U
 from dnsenrich.plans.facets import write_facet
 from dnsenrich.plans.delta_state import NewestState
-from dnsenrich.plans.store import SnapshotTable, utc_day
+from dnsenrich.plans.store import LedgerTable, SnapshotTable, utc_day
 from dnsenrich.session import scratch_dir
 from dnsenrich.sources.domain_list import scan_domain_list
 from dnsenrich.sources.tables import read_table
@@ -32,26 +32,46 @@ ENRICHMENT_SCHEMA = T.StructType([
 ])
 
 
-def _days(raw: DataFrame) -> list[int]:
-    """The batch numbers present: one small value per day, never the rows themselves."""
-    return sorted(r.d for r in raw.select(utc_day(F.col("fetched_at")).alias("d")).distinct().collect())
+DAY_LEDGER = T.StructType([
+    T.StructField("day", T.IntegerType()), T.StructField("rows", T.LongType()), T.StructField("content", T.LongType()),
+])
+
+
+def _days(raw: DataFrame) -> dict[int, tuple[int, int]]:
+    """Row count and order-free content hash of each UTC day: one small row per day, never the rows themselves."""
+    content = F.bit_xor(F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\\N")) for c in raw.columns]))
+    found = raw.groupBy(utc_day(F.col("fetched_at")).alias("day")).agg(F.count("*").alias("rows"), content.alias("content"))
+    return {r["day"]: (r["rows"], r["content"]) for r in found.collect() if r["day"] is not None}
+
+
+def _day_rows(raw: DataFrame, day: int) -> DataFrame:
+    """The rows of one UTC day, by a range of ``fetched_at`` that the Parquet scan can skip files by."""
+    start, end = (F.timestamp_micros(F.lit(d * 86_400_000_000)) for d in (day, day + 1))
+    return raw.filter((F.col("fetched_at") >= start) & (F.col("fetched_at") < end))
 
 
-def merge_days(spark: SparkSession, raw: DataFrame, root: str, on_day=None, resume_after: int | None = None
-               ) -> NewestState:
-    """Merge raw responses day by day into the newest-response state under ``root/state``.
+def merge_days(spark: SparkSession, raw: DataFrame, root: str, on_merge=None) -> NewestState:
+    """Merge every new or changed day into the newest-response state under ``root/state``.
 
-    Days up to ``resume_after`` (default: the newest committed day) are skipped.
-    ``on_day(day, before, after)`` sees the state before and after each merged day.
+    ``on_merge(number, rows, after)`` sees the merged rows and the state after each merge; only when it returns does the
+    ledger record the day, so a run that stops in between repeats the day.
     """
     state = NewestState(spark, os.path.join(root, "state"))
-    done = state.latest() if resume_after is None else resume_after
-    for day in _days(raw):
-        if done is not None and day <= done:
+    ledger = LedgerTable(spark, os.path.join(root, "days"), DAY_LEDGER)
+    merged: dict[int, tuple[int, int]] = {}
+    for number in ledger.batches():
+        for r in ledger.read_batch(number).collect():
+            merged[r["day"]] = (r["rows"], r["content"])
+    for day, content in sorted(_days(raw).items()):
+        if merged.get(day) == content:
             continue
-        state.merge(raw.filter(utc_day(F.col("fetched_at")) == day), day)
-        if on_day is not None:
-            on_day(day, state.read(day - 1), state.read(day))
+        last = state.latest()
+        number = 0 if last is None else last + 1
+        rows = _day_rows(raw, day)
+        state.merge(rows, number)
+        if on_merge is not None:
+            on_merge(number, rows, state.read(number))
+        ledger.write(spark.createDataFrame([(day, *content)], DAY_LEDGER), number)
     return state
 
 
@@ -73,21 +93,19 @@ def upsert_enrichment(spark: SparkSession, base: str, root: str) -> DataFrame:
     requests = scan_domain_list(read_table(spark, base, "lookup_requests")).drop("batch_id")
     stored = SnapshotTable(spark, os.path.join(root, "enrichment"), ENRICHMENT_SCHEMA)
 
-    def refresh(day: int, before: DataFrame, after: DataFrame) -> None:
-        affected = U.affected_requests(requests, U.changed_keys(before, after)).persist()
-        # Decode only the responses of the affected requests' keys.
+    def refresh(number: int, rows: DataFrame, after: DataFrame) -> None:
+        # Only keys of the merged rows can have changed.
+        affected = U.affected_requests(requests, rows.select("facet", "key", "rr_type").distinct()).persist()
         keys = affected.select(F.col("domain").alias("key")).distinct()
         relevant = after.filter(F.col("facet").isin(*S.DOMAIN_FACETS)).join(keys, "key", "left_semi")
         facets = U.facet_tables(relevant)
         fresh = U.enrichment_rows(affected, {f: facets[f] for f in S.DOMAIN_FACETS})
-        previous = stored.read_latest(below=day)
+        previous = stored.read_latest(below=number)
         kept = previous.join(affected.select("request_id"), "request_id", "left_anti")
-        stored.write(kept.unionByName(fresh), day)
+        stored.write(kept.unionByName(fresh), number)
         affected.unpersist()
 
-    resume = stored.latest()
-    merge_days(spark, read_table(spark, base, "raw_responses"), root, on_day=refresh,
-               resume_after=-1 if resume is None else resume)
+    merge_days(spark, read_table(spark, base, "raw_responses"), root, on_merge=refresh)
     return stored.read_latest()
 
 
