@@ -64,14 +64,19 @@ def cut_tree(points: DataFrame, dimensions: int, leaves: int) -> list[list[tuple
     return levels
 
 
+def _of_node(shard: str, nodes: list[int], values: list[int]) -> Column:
+    """The value of each row's node, looked up in a constant array; null if the node has none."""
+    own = dict(zip(nodes, values))
+    return F.get(F.array(*[F.lit(own.get(k)).cast("long") for k in range(max(nodes) + 1)]), F.col(shard))
+
+
 def place(df: DataFrame, levels: list[list[tuple]], at: str = "at", shard: str = "shard") -> DataFrame:
-    """Add the shard of each row.  A level has fewer cuts than there are shards, so each is a small broadcast lookup."""
+    """Add the shard of each row, level by level, without joins."""
     placed = df.withColumn(shard, F.lit(0))
-    node, d, cut, step = (free_name(placed, x) for x in ("node", "d", "cut", "step"))
     for level in levels:
-        table = F.broadcast(df.sparkSession.createDataFrame(level, f"`{node}` int, `{d}` int, `{cut}` bigint, `{step}` int"))
-        beyond = F.when(F.col(at)[F.col(d)] >= F.col(cut), F.col(step)).otherwise(0)
-        placed = placed.join(table, F.col(shard) == F.col(node), "left").withColumn(shard, F.col(shard) + F.coalesce(beyond, F.lit(0))).drop(node, d, cut, step)
+        d, cut, step = (_of_node(shard, [c[0] for c in level], [c[k] for c in level]) for k in (1, 2, 3))
+        beyond = F.when(F.get(F.col(at), d.cast("int")) >= cut, step).otherwise(0)
+        placed = placed.withColumn(shard, (F.col(shard) + beyond).cast("int"))
     return placed
 
 
@@ -80,11 +85,11 @@ def _find_cuts(placed: DataFrame, todo: list[dict]) -> list[dict]:
     while todo:
         for c in todo:
             c["width"] = max(1, math.ceil((c["hi"] - c["lo"]) / BINS))
-        table = F.broadcast(placed.sparkSession.createDataFrame([(c["node"], c["d"], c["lo"], c["hi"], c["width"]) for c in todo], "node int, d int, lo bigint, hi bigint, width bigint"))
-        at = F.col("at")[F.col("d")]
-        bins = placed.join(table, (F.col("shard") == F.col("node")) & (at >= F.col("lo")) & (at < F.col("hi")))
+        d, lo, hi, width = (_of_node("shard", [c["node"] for c in todo], [c[k] for c in todo]) for k in ("d", "lo", "hi", "width"))
+        own = placed.select("shard", "weight", F.get("at", d.cast("int")).alias("at"), lo.alias("lo"), hi.alias("hi"), width.alias("width"))
+        bins = own.where("at >= lo and at < hi").groupBy(F.col("shard").alias("node"), F.expr("cast((at - lo) div width as int)").alias("bin"))
         sums: dict[int, list] = {}
-        for r in bins.groupBy("node", F.floor((at - F.col("lo")) / F.col("width")).cast("int").alias("bin")).agg(F.sum("weight").alias("weight")).collect():
+        for r in bins.agg(F.sum("weight").alias("weight")).collect():
             sums.setdefault(r["node"], []).append((r["bin"], r["weight"]))
         rest = []
         for c in todo:
