@@ -21,20 +21,12 @@ from dnsenrich.functions import net
 
 DEFAULT_WITHIN_SECONDS = 30 * 60
 DEFAULT_TOP_K = 10
+# Points of one client and time bucket that are paired in one piece.
+PAIR_BLOCK = 4096
 DEFAULT_MAX_GAP_DAYS = 3
 EARTH_RADIUS_KM = 6371.0
 
 
-def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
-    """``broadcast(df)`` when a count proves it holds at most ``max_rows`` rows, else ``df`` unchanged.
-
-    Used for reference tables (suffixes, networks, labels) whose size is bounded
-    by the outside world, not by the logs; beyond the bound the join falls back
-    to a shuffle join.
-    """
-    return F.broadcast(df) if df.count() <= max_rows else df
-
-
 # ------------------------------------------------------------------ passive DNS
 
 def ttl_statistics(observations: DataFrame) -> DataFrame:
@@ -61,7 +53,7 @@ def a_records(observations: DataFrame) -> DataFrame:
             .dropDuplicates(["domain", "ip"]))
 
 
-def address_networks(addresses: DataFrame, networks: DataFrame, broadcast_rows: int = 2_000_000) -> DataFrame:
+def address_networks(addresses: DataFrame, networks: DataFrame) -> DataFrame:
     """Longest-prefix match: each distinct address with the networks rows of its longest containing prefix.
 
     The match is an equi-join on ``(prefix_length, address >> (32 - length))``:
@@ -82,7 +74,7 @@ def address_networks(addresses: DataFrame, networks: DataFrame, broadcast_rows:
     candidates = addresses.select("address").distinct().select(
         "address", F.explode(F.array(*[F.lit(int(n)) for n in sorted(lengths)])).alias("prefix_length"))
     candidates = candidates.withColumn("_key", net.network_key(F.col("address"), F.col("prefix_length")))
-    matched = candidates.join(bounded_broadcast(nets, broadcast_rows), ["prefix_length", "_key"])
+    matched = candidates.join(nets, ["prefix_length", "_key"])
     longest = Window.partitionBy("address")
     return (matched.withColumn("_best", F.max("prefix_length").over(longest))
             .filter(F.col("prefix_length") == F.col("_best"))
@@ -171,17 +163,16 @@ def record_flags(observations: DataFrame, as_of: dt.date | str = dt.date(2026, 3
                  F.coalesce(F.bool_or(F.col("rr_type") == "CNAME"), F.lit(False)).alias("cname")))
 
 
-def base_domains(domains: DataFrame, suffixes: DataFrame, broadcast_rows: int = 1_000_000) -> DataFrame:
+def base_domains(domains: DataFrame, suffixes: DataFrame) -> DataFrame:
     """Per distinct name: its longest public suffix, registered base domain and subdomain flag.
 
     Each name's label tails are the candidate suffixes; an equi-join with the
-    suffix table (broadcast when its size is proven small) and a per-name
-    minimum of the tail position picks the longest match.
+    suffix table and a per-name minimum of the tail position pick the longest match.
     """
     names = domains.select("domain").distinct()
     cands = names.select("domain", F.explode(N.suffix_candidates(F.col("domain"))).alias("c")).select(
         "domain", F.col("c.pos").alias("pos"), F.col("c.candidate").alias("suffix"))
-    sfx = bounded_broadcast(suffixes.select("suffix").distinct(), broadcast_rows)
+    sfx = suffixes.select("suffix").distinct()
     best = (cands.join(sfx, "suffix")
             .groupBy("domain").agg(F.min_by("suffix", "pos").alias("suffix"), F.min("pos").alias("pos")))
     out = names.join(best, "domain", "left")
@@ -274,28 +265,35 @@ def query_points(queries: DataFrame) -> DataFrame:
             .groupBy("client", "domain", "ts").agg(F.count(F.lit(1)).alias("n")))
 
 
-def follow_counts_between(first: DataFrame, later: DataFrame, within_seconds: int = DEFAULT_WITHIN_SECONDS
-                          ) -> DataFrame:
+def follow_counts_between(first: DataFrame, later: DataFrame, within_seconds: int = DEFAULT_WITHIN_SECONDS,
+                          block: int = PAIR_BLOCK) -> DataFrame:
     """``(domain, related, score)`` over pairs of a ``first`` point and a ``later`` point of one client.
 
     The pair counts when the later point's domain differs and its time lies in
-    ``(t, t + within]``.  This is an interval self-join on ``(client, time
-    bucket)``: the later side is listed under its own bucket and the one
-    before, so each pair meets exactly once.  Points folded by
-    :func:`query_points` multiply their counts instead of producing repeated
-    pairs, and AQE splits a hot client's bucket across tasks.
+    ``(t, t + within]``.  This is an interval join on ``(client, time bucket)``:
+    the later side is listed under its own bucket and the one before, so each
+    pair meets exactly once.  A busy client's bucket is cut into blocks of about
+    ``block`` points, and each pair of blocks is joined by itself, so the pairs
+    spread over tasks.  Points folded by :func:`query_points` multiply their
+    counts instead of producing repeated pairs.
     """
     width = int(within_seconds) * 1_000_000
-
-    def bucketed(p: DataFrame) -> DataFrame:
-        return p.withColumn("_us", F.unix_micros("ts")).withColumn("_bucket", F.floor(F.col("_us") / width))
-
-    a = bucketed(first).select("client", "_bucket", F.col("domain").alias("a"), F.col("_us").alias("t"),
-                               F.col("n").alias("na"))
-    b = bucketed(later).select(F.col("client").alias("_c2"),
-                               F.explode(F.array(F.col("_bucket"), F.col("_bucket") - 1)).alias("_b2"),
-                               F.col("domain").alias("b"), F.col("_us").alias("t2"), F.col("n").alias("nb"))
-    pairs = a.join(b, (a["client"] == b["_c2"]) & (a["_bucket"] == b["_b2"]))
+    us = F.unix_micros("ts")
+    bucket = F.floor(us / width)
+    a = first.select("client", bucket.alias("bucket"), F.col("domain").alias("a"), us.alias("t"), F.col("n").alias("na"))
+    b = later.select("client", F.explode(F.array(bucket, bucket - 1)).alias("bucket"), F.col("domain").alias("b"),
+                     us.alias("t2"), F.col("n").alias("nb"))
+    busy = (a.select("client", "bucket").unionAll(b.select("client", "bucket"))
+            .groupBy("client", "bucket").agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("blocks"))
+            .filter("blocks > 1"))
+
+    def dealt(points: DataFrame, own: str, other: str, *point: str) -> DataFrame:
+        blocks = F.coalesce("blocks", F.lit(1))
+        return (points.join(busy, ["client", "bucket"], "left")
+                .withColumn(own, F.pmod(F.xxhash64(*point), blocks).cast("int"))
+                .withColumn(other, F.explode(F.sequence(F.lit(0), blocks - 1))).drop("blocks"))
+
+    pairs = dealt(a, "i", "j", "a", "t").join(dealt(b, "j", "i", "b", "t2"), ["client", "bucket", "i", "j"])
     pairs = pairs.filter((F.col("t2") > F.col("t")) & (F.col("t2") <= F.col("t") + width)
                          & (F.col("a") != F.col("b")))
     return (pairs.groupBy(F.col("a").alias("domain"), F.col("b").alias("related"))

@@ -169,6 +169,13 @@ def newest_responses(raw: DataFrame, facet: str) -> DataFrame:
             .select(*keys, "r.fetched_at", "r.http_status", "r.body", "r.error"))
 
 
+def newest_per_moment(responses: DataFrame) -> DataFrame:
+    """Of the responses of one facet that were fetched for a key at the same moment, the one that counts: the greatest body."""
+    chosen = F.max_by(F.struct("http_status", "body", "error"), F.struct("body"))
+    return (responses.groupBy("key", "fetched_at").agg(chosen.alias("r"))
+            .select("key", "fetched_at", "r.http_status", "r.body", "r.error"))
+
+
 def newest_per_lookup(rows: DataFrame) -> DataFrame:
     """One response per ``(facet, key, rr_type)`` over all facets in a single grouped pass.
 
@@ -256,3 +263,17 @@ def quarantine_responses(raw: DataFrame) -> DataFrame:
         F.col("reason").isNotNull())
     return (failing.dropDuplicates(S.RAW_RESPONSES.fieldNames())
             .select("facet", "key", "rr_type", "fetched_at", "http_status", "body", "reason"))
+
+
+BULK_BODY = "map<string, struct<status: bigint, security_categories: array<string>, content_categories: array<string>>>"
+
+
+def decode_bulk_categorization(bodies: DataFrame) -> DataFrame:
+    """One row per member of each bulk body, with the other columns of ``bodies`` first.
+
+    A ``body`` is a JSON object that answers for many domains: each member is named like a domain and holds its ``status`` and
+    category lists.  Absent fields are null.  A null or undecodable body gives no rows.
+    """
+    others = [c for c in bodies.columns if c != "body"]
+    members = bodies.select(*others, F.explode(F.from_json("body", BULK_BODY)).alias("domain", "answer"))
+    return members.select(*others, "domain", "answer.*")

@@ -3,15 +3,16 @@
 A lookup is a left outer join of the request list with a facet table that is
 unique on its key, so it never adds or drops rows and keeps repeated requests.
 Every result carries the facet's ``error`` so a caller can drop or report
-failed lookups.  A hot key on the request side is handled by AQE's skew-join
-split, which left outer joins support for a skewed left side.
+failed lookups.  Give it a stored facet table: the join then shuffles both sides
+itself, and Spark can split a domain that very many requests name.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from dnsenrich import schemas as S
 
@@ -77,6 +78,20 @@ def lookup(requests: DataFrame, facet_table: DataFrame, facet: str, rr_type: str
     return joined.select("request_id", key, *_payload(facet, "_f_found"), error.alias("error"))
 
 
+def lookup_history_types(requests: DataFrame, history: DataFrame, rr_types: Sequence[str] = S.RECORD_TYPES) -> DataFrame:
+    """Per request and record type: the domain's history of that type, or why that type's lookup failed.
+
+    A type without a facet row has empty lists and nulls.  A failed type leaves the domain's other types as they are.
+    """
+    types = list(dict.fromkeys(check_record_type(t) for t in rr_types))
+    wanted = requests.select("request_id", "domain", F.explode(F.array(*[F.lit(t) for t in types])).alias("rr_type"))
+    payload = [n for n, _ in S.FACET_PAYLOAD["domain_history"]]
+    side = history.select(F.col("domain").alias("_domain"), F.col("rr_type").alias("_type"), *payload, "error", F.lit(True).alias("_hit"))
+    joined = wanted.join(side, (F.col("domain") == F.col("_domain")) & (F.col("rr_type") == F.col("_type")), "left")
+    joined = joined.withColumn("_found", F.col("_hit").isNotNull())
+    return joined.select("request_id", "domain", "rr_type", *_payload("domain_history", "_found"), "error")
+
+
 def lookup_ip_malicious(requests: DataFrame, facet_table: DataFrame) -> DataFrame:
     """Per IP request: names of known malicious domains in the service's order, without ids."""
     joined = lookup(requests, facet_table, "ip_malicious")
@@ -93,31 +108,27 @@ def label_table(category_labels: DataFrame) -> DataFrame:
 CATEGORY_LISTS = ("security_categories", "content_categories")
 
 
-def apply_labels(categorization: DataFrame, category_labels: DataFrame, literal_limit: int = 10_000
-                 ) -> DataFrame:
+def apply_labels(categorization: DataFrame, category_labels: DataFrame) -> DataFrame:
     """The categorization facet with category ids replaced by names; other columns unchanged.
 
-    The label table is bounded by the number of categories.  When a count
-    confirms it holds at most ``literal_limit`` ids, its rows become one map
-    literal inside the projection: each element is looked up in place, with no
-    join and no shuffle of the facet.  A larger table is joined element by
-    element instead.
+    List elements become rows, join the labels and are put back in order.  An id without a label stays as it is.
     """
-    labels = label_table(category_labels)
-    if labels.count() > literal_limit:
-        return _label_by_join(categorization, labels)
-    pairs = sorted((r.id, r.label) for r in labels.collect())
-    if pairs:
-        mapping = F.map_from_arrays(F.array(*[F.lit(i) for i, _ in pairs]),
-                                    F.array(*[F.lit(v) for _, v in pairs]))
-    else:
-        mapping = F.create_map().cast(T.MapType(T.StringType(), T.StringType()))
+    def items_of(c: str) -> Column:
+        return F.transform(F.coalesce(F.col(c), F.array().cast("array<string>")),
+                           lambda x, i: F.struct(F.lit(c).alias("list"), i.alias("pos"), x.alias("id")))
+
+    named = (categorization.select("domain", F.inline(F.concat(*[items_of(c) for c in CATEGORY_LISTS])))
+             .join(label_table(category_labels), "id", "left")
+             .select(F.col("domain").alias("_domain"), "list", F.struct("pos", F.coalesce("label", "id").alias("name")).alias("item")))
+    lists = named.groupBy("_domain").agg(*[
+        F.array_sort(F.collect_list(F.when(F.col("list") == c, F.col("item")))).alias(f"_{c}") for c in CATEGORY_LISTS])
 
-    def relabel(c):
-        return F.transform(F.col(c), lambda x: F.coalesce(F.try_element_at(mapping, x), x)).alias(c)
+    def relabelled(c: str) -> Column:
+        names = F.transform(F.col(f"_{c}"), lambda item: item["name"])
+        return F.when(F.size(c) > 0, names).otherwise(F.col(c)).alias(c)
 
-    return categorization.select(*[relabel(c) if c in CATEGORY_LISTS else F.col(c)
-                                   for c in categorization.columns])
+    joined = categorization.join(lists, F.col("domain") == F.col("_domain"), "left")
+    return joined.select(*[relabelled(c) if c in CATEGORY_LISTS else F.col(c) for c in categorization.columns])
 
 
 def label_categories(categorization: DataFrame, category_labels: DataFrame) -> DataFrame:
@@ -125,18 +136,3 @@ def label_categories(categorization: DataFrame, category_labels: DataFrame) -> D
     ok = categorization.filter(F.col("error").isNull())
     return apply_labels(ok, category_labels).select("domain", "status", *CATEGORY_LISTS)
 
-
-def _label_by_join(categorization: DataFrame, labels: DataFrame) -> DataFrame:
-    ok = categorization
-    out = ok.drop(*CATEGORY_LISTS)
-    for c in CATEGORY_LISTS:
-        items = ok.select("domain", F.posexplode_outer(c).alias("pos", "id"), F.col(c).isNull().alias("isnull"))
-        named = items.join(labels, "id", "left").select(
-            "domain", "pos", "isnull", F.coalesce("label", "id").alias("name"))
-        rebuilt = named.groupBy("domain").agg(
-            F.when(F.first("isnull"), F.lit(None).cast(T.ArrayType(T.StringType()))).otherwise(
-                F.transform(F.array_sort(F.collect_list(F.when(F.col("pos").isNotNull(),
-                                                               F.struct("pos", "name")))),
-                            lambda s: s["name"])).alias(c))
-        out = out.join(rebuilt, "domain", "left")
-    return out

@@ -60,4 +60,5 @@ def affected_requests(requests: DataFrame, changed: DataFrame) -> DataFrame:
 
 def enrichment_rows(requests: DataFrame, facets: Mapping[str, DataFrame]) -> DataFrame:
     """The narrowed stored enrichment: request_id, domain, status, rip_score, threat_type."""
-    return E.enrich_domains(requests, facets).select("request_id", "domain", "status", "rip_score", "threat_type")
+    columns = [F.col(c) for c in ("status", "rip_score", "threat_type")]
+    return E.kept(E.judged(requests, facets, S.DOMAIN_FACETS, columns)).select("request_id", "domain", *columns)

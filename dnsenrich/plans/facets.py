@@ -1,10 +1,10 @@
 """Facet tables: built from raw responses, written once, and read back for lookups.
 
-``facets_from_raw`` gives lazy facet DataFrames straight from a raw-response
-table, which is what ad-hoc queries use.  A production pipeline runs the
-ingestion job once (:mod:`dnsenrich.plans.ingest_job`) and reads the written
-tables with ``read_facets``; the history tables are partitioned by record type
-so a lookup of one type reads one partition.
+``store_facets_from_raw`` writes any number of facet tables from one pass over
+the raw responses, ``store_facet`` one.  A pipeline that runs the ingestion job
+(:mod:`dnsenrich.plans.ingest_job`) reads its tables with ``read_facets``; the
+history tables are partitioned by record type, so a lookup of one type reads
+one partition.
 """
 
 from __future__ import annotations
@@ -22,10 +22,6 @@ from dnsenrich.operators import ingest
 NEWEST_SCHEMA = T.StructType([f for f in S.RAW_RESPONSES.fields if f.name != "attempts"])
 
 
-def facets_from_raw(raw: DataFrame, facets: Iterable[str] = S.FACETS) -> dict[str, DataFrame]:
-    return {f: ingest.ingest_facet(raw, f) for f in facets}
-
-
 def facet_path(root: str, facet: str) -> str:
     return os.path.join(root, facet)
 
@@ -47,6 +43,12 @@ def read_facets(spark: SparkSession, root: str, facets: Iterable[str] = S.FACETS
     return {f: read_facet(spark, root, f) for f in facets}
 
 
+def store_facet(raw: DataFrame, root: str, facet: str) -> DataFrame:
+    """Write one facet table built from ``raw`` under ``root``, replacing it, and return it read back."""
+    write_facet(ingest.ingest_facet(raw, facet), root, facet)
+    return read_facet(raw.sparkSession, root, facet)
+
+
 def store_facets_from_raw(spark: SparkSession, raw: DataFrame, root: str, facets: Iterable[str] = S.FACETS
                           ) -> dict[str, DataFrame]:
     """Write the facet tables built from ``raw`` under ``root`` and return them read back.

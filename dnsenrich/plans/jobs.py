@@ -9,6 +9,7 @@ fresh folder under the session's checkpoint directory.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,10 @@ from dnsenrich.operators import enrich as E
 from dnsenrich.operators import ingest
 from dnsenrich.operators import lookup as L
 from dnsenrich.operators import report as R
-from dnsenrich.plans.facets import facets_from_raw
-from dnsenrich.session import cut_lineage, scratch_dir
+from dnsenrich.plans.facets import store_facet, store_facets_from_raw
+from dnsenrich.session import scratch_dir, stored
 from dnsenrich.sources import tsv
-from dnsenrich.sources.domain_list import scan_domain_list
+from dnsenrich.sources.domain_list import read_domain_lists, scan_domain_list
 from dnsenrich.sources.tables import read_table
 
 EXAMPLE_SELECTION = ("Status", "RIPScore", "ThreatType")
@@ -39,6 +40,22 @@ def _ip_requests(spark: SparkSession, base: str) -> DataFrame:
     return scan_domain_list(read_table(spark, base, "lookup_requests"), kind="ip", key_name="ip")
 
 
+def _facet(spark: SparkSession, base: str, facet: str) -> DataFrame:
+    """One facet table, written in a folder of its own and read back."""
+    return store_facet(_raw(spark, base), scratch_dir(spark, "facets"), facet)
+
+
+def _facets(spark: SparkSession, base: str, facets: Sequence[str]) -> dict[str, DataFrame]:
+    """Several facet tables, written from one pass over the raw responses and read back."""
+    return store_facets_from_raw(spark, _raw(spark, base), scratch_dir(spark, "facets"), facets)
+
+
+def _kept(judged: DataFrame, out_dir: str, *reject_columns: str) -> DataFrame:
+    """The kept requests; the rejected ones are written to the table ``out_dir/rejects``, once per failing facet."""
+    E.rejects(judged, *reject_columns).write.mode("overwrite").parquet(os.path.join(out_dir, "rejects"))
+    return E.kept(judged)
+
+
 # ------------------------------------------------------------------ scans
 
 def scan_domain_list_job(spark: SparkSession, base: str) -> DataFrame:
@@ -50,9 +67,9 @@ def scan_domain_list_job(spark: SparkSession, base: str) -> DataFrame:
 
 def _ingest(facet: str):
     def job(spark: SparkSession, base: str) -> DataFrame:
-        return ingest.ingest_facet(_raw(spark, base), facet)
+        return _facet(spark, base, facet)
     job.__name__ = f"ingest_{facet}_job"
-    job.__doc__ = f"The typed {facet} facet table: the newest decoded response per key, or why it failed."
+    job.__doc__ = f"Write the typed {facet} facet table: the newest decoded response per key, or why it failed."
     return job
 
 
@@ -67,8 +84,8 @@ ingest_ip_malicious_job = _ingest("ip_malicious")
 
 
 def quarantine_responses_job(spark: SparkSession, base: str) -> DataFrame:
-    """Every distinct response that cannot serve as a lookup result, with its reason."""
-    return ingest.quarantine_responses(_raw(spark, base))
+    """Write the quarantine table: every distinct response that cannot serve as a lookup result, with its reason."""
+    return stored(ingest.quarantine_responses(_raw(spark, base)), "quarantine")
 
 
 # ------------------------------------------------------------------ lookups
@@ -76,58 +93,80 @@ def quarantine_responses_job(spark: SparkSession, base: str) -> DataFrame:
 def _lookup(facet: str):
     def job(spark: SparkSession, base: str) -> DataFrame:
         requests = _ip_requests(spark, base) if facet in S.IP_FACETS else _domain_requests(spark, base)
-        table = ingest.ingest_facet(_raw(spark, base), facet)
-        return L.lookup(requests, table, facet, "A" if facet in S.HISTORY_FACETS else None)
+        return L.lookup(requests, _facet(spark, base, facet), facet)
     job.__name__ = f"lookup_{facet}_job"
     job.__doc__ = f"Each request with its {facet} facet row, or the reason the lookup failed."
     return job
 
 
+def _lookup_history(facet: str):
+    def job(spark: SparkSession, base: str, rr_type: str = "A") -> DataFrame:
+        L.check_record_type(rr_type)
+        requests = _ip_requests(spark, base) if facet in S.IP_FACETS else _domain_requests(spark, base)
+        return L.lookup(requests, _facet(spark, base, facet), facet, rr_type)
+    job.__name__ = f"lookup_{facet}_job"
+    job.__doc__ = f"Each request with its {facet} facet row of one record type, or the reason the lookup failed."
+    return job
+
+
 lookup_categorization_job = _lookup("categorization")
 lookup_cooccurrences_job = _lookup("cooccurrences")
 lookup_related_job = _lookup("related")
 lookup_security_job = _lookup("security")
 lookup_tags_job = _lookup("tags")
-lookup_domain_history_job = _lookup("domain_history")
-lookup_ip_history_job = _lookup("ip_history")
+lookup_domain_history_job = _lookup_history("domain_history")
+lookup_ip_history_job = _lookup_history("ip_history")
+
+
+def lookup_domain_history_types_job(spark: SparkSession, base: str, rr_types: Sequence[str] = S.RECORD_TYPES) -> DataFrame:
+    """Each request with the domain's history of several record types, one row per type."""
+    for rr_type in rr_types:
+        L.check_record_type(rr_type)
+    return L.lookup_history_types(_domain_requests(spark, base), _facet(spark, base, "domain_history"), rr_types)
 
 
 def lookup_ip_malicious_job(spark: SparkSession, base: str) -> DataFrame:
     """Each IP request with the names of known malicious domains on it, in order."""
-    table = ingest.ingest_facet(_raw(spark, base), "ip_malicious")
-    return L.lookup_ip_malicious(_ip_requests(spark, base), table)
+    return L.lookup_ip_malicious(_ip_requests(spark, base), _facet(spark, base, "ip_malicious"))
 
 
 def label_categories_job(spark: SparkSession, base: str) -> DataFrame:
     """Categorization records with category names in place of ids."""
-    cat = ingest.ingest_facet(_raw(spark, base), "categorization")
+    cat = _facet(spark, base, "categorization")
     return L.label_categories(cat, read_table(spark, base, "category_labels"))
 
 
 # ------------------------------------------------------------------ enrichment
 
 def enrich_domains_job(spark: SparkSession, base: str) -> DataFrame:
-    """Every kept domain request with all six domain facets in one typed row."""
-    facets = facets_from_raw(_raw(spark, base), S.DOMAIN_FACETS)
-    return E.enrich_domains(_domain_requests(spark, base).drop("batch_id"), facets)
+    """Every kept domain request with all six domain facets in one typed row; the others go to a rejects table."""
+    requests = _domain_requests(spark, base).drop("batch_id")
+    return _kept(E.judge_domains(requests, _facets(spark, base, S.DOMAIN_FACETS)), scratch_dir(spark, "enrich_domains"))
+
+
+def enrich_domain_lists(spark: SparkSession, lists: str, raw: DataFrame, out_dir: str) -> DataFrame:
+    """Enrich list files, one folder ``lists/batch_id=<n>`` each, with all six domain facets: one row per kept line.
+
+    Facet tables and the table of rejected lines (list, domain, facet, error) are written under ``out_dir``.
+    """
+    facets = store_facets_from_raw(spark, raw, os.path.join(out_dir, "facets"), S.DOMAIN_FACETS)
+    return _kept(E.judge_domains(read_domain_lists(spark, lists), facets), out_dir, "batch_id", "domain")
 
 
 def drop_failed_domains_job(spark: SparkSession, base: str) -> DataFrame:
     """Requests the full enrichment drops, once per failing facet, with the reason."""
-    facets = facets_from_raw(_raw(spark, base), S.DOMAIN_FACETS)
-    return E.drop_failed_domains(_domain_requests(spark, base).drop("batch_id"), facets)
+    return E.drop_failed_domains(_domain_requests(spark, base).drop("batch_id"), _facets(spark, base, S.DOMAIN_FACETS))
 
 
 def enrichment_counts_job(spark: SparkSession, base: str) -> DataFrame:
     """Per submitted list: lines read, rows written, rows rejected, rejects per facet."""
-    facets = facets_from_raw(_raw(spark, base), S.DOMAIN_FACETS)
-    return E.enrichment_counts(_domain_requests(spark, base), facets)
+    return E.enrichment_counts(_domain_requests(spark, base), _facets(spark, base, S.DOMAIN_FACETS))
 
 
 def enrich_ips_job(spark: SparkSession, base: str) -> DataFrame:
-    """Every kept IP request with the names seen on it and the known malicious names."""
-    facets = facets_from_raw(_raw(spark, base), S.IP_FACETS)
-    return E.enrich_ips(_ip_requests(spark, base).drop("batch_id"), facets)
+    """Every kept IP request with the names seen on it and the known malicious names; the others go to a rejects table."""
+    requests = _ip_requests(spark, base).drop("batch_id")
+    return _kept(E.judge_ips(requests, _facets(spark, base, S.IP_FACETS)), scratch_dir(spark, "enrich_ips"), "request_id", "ip")
 
 
 # ------------------------------------------------------------------ text projections
@@ -169,25 +208,22 @@ def format_doubles_job(spark: SparkSession, base: str) -> DataFrame:
 def select_fields_job(spark: SparkSession, base: str, selection=("DGAScore", "SecurityCategories", "Status")
                       ) -> DataFrame:
     """A report of the given fields (any order, any case) in the fixed report order."""
-    fields = R.select_fields(selection)
-    facets = facets_from_raw(_raw(spark, base), R.needed_facets(fields))
-    return R.build_report(_domain_requests(spark, base), facets, selection)
+    judged, fields = _judged_report(spark, base, selection)
+    return E.kept(judged).select("request_id", *R.report_columns(fields))
 
 
-def write_report(spark: SparkSession, base: str, selection, out_dir: str, category_labels: DataFrame | None = None
-                 ) -> DataFrame:
-    """Enrich the domain requests, write the TSV report and the rejects table, return the report rows.
+def _judged_report(spark: SparkSession, base: str, selection: Iterable[str], category_labels: DataFrame | None = None):
+    selection = list(selection)
+    needed = R.needed_facets(R.select_fields(selection), labels=category_labels is not None)
+    return R.judged_report(_domain_requests(spark, base), _facets(spark, base, needed), selection, category_labels)
 
-    The judged rows are materialised once in the shared checkpoint folder so
-    the report and the rejects come from one evaluation of the joins.
-    """
-    fields = R.select_fields(selection)
-    facets = facets_from_raw(_raw(spark, base), R.needed_facets(fields, labels=category_labels is not None))
-    judged, fields = R.judged_report(_domain_requests(spark, base), facets, selection, category_labels)
-    judged = cut_lineage(judged)
-    rows = E.kept(judged).select("request_id", *R.report_cells(fields))
+
+def write_report(spark: SparkSession, base: str, selection: Iterable[str], out_dir: str,
+                 category_labels: DataFrame | None = None) -> DataFrame:
+    """Enrich the domain requests, write the TSV report and the rejects table, return the report rows."""
+    judged, fields = _judged_report(spark, base, selection, category_labels)
+    rows = _kept(judged, out_dir).select("request_id", *R.report_columns(fields))
     tsv.write_tsv(rows.drop("request_id"), os.path.join(out_dir, "report"))
-    E.rejects(judged).write.mode("overwrite").parquet(os.path.join(out_dir, "rejects"))
     return rows
 
 
@@ -196,6 +232,11 @@ def report_status_rip_threat_job(spark: SparkSession, base: str) -> DataFrame:
     return write_report(spark, base, EXAMPLE_SELECTION, scratch_dir(spark, "report_status_rip_threat"))
 
 
+def report_cooccurrences_only_job(spark: SparkSession, base: str) -> DataFrame:
+    """The example report with co-occurring domains and without related ones, whose failures then drop nothing."""
+    return write_report(spark, base, ("Cooccurrences", *EXAMPLE_SELECTION), scratch_dir(spark, "report_cooccurrences_only"))
+
+
 def write_tsv_report_job(spark: SparkSession, base: str) -> DataFrame:
     """The full 46-column report, written as TSV with a rejects table."""
     return write_report(spark, base, R.ALL_FIELDS, scratch_dir(spark, "write_tsv_report"))
@@ -203,10 +244,9 @@ def write_tsv_report_job(spark: SparkSession, base: str) -> DataFrame:
 
 def report_labelled_categories_job(spark: SparkSession, base: str) -> DataFrame:
     """Status and category names per kept request; only categorization is read."""
-    facets = facets_from_raw(_raw(spark, base), ["categorization"])
-    return R.build_report(_domain_requests(spark, base), facets,
-                          ("Status", "SecurityCategories", "ContentCategories"),
-                          category_labels=read_table(spark, base, "category_labels"))
+    judged, fields = _judged_report(spark, base, ("Status", "SecurityCategories", "ContentCategories"),
+                                    read_table(spark, base, "category_labels"))
+    return E.kept(judged).select("request_id", *R.report_columns(fields))
 
 
 def report_each_list_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
@@ -216,17 +256,10 @@ def report_each_list_job(spark: SparkSession, base: str, out_dir: str | None = N
     rows were all dropped still gets a header-only report.
     """
     out_dir = out_dir or scratch_dir(spark, "report_each_list")
-    fields = R.select_fields(EXAMPLE_SELECTION)
-    facets = facets_from_raw(_raw(spark, base), R.needed_facets(fields))
-    requests = _domain_requests(spark, base)
-    judged, fields = R.judged_report(requests, facets, EXAMPLE_SELECTION)
-    judged = cut_lineage(judged)
-    rows = E.kept(judged).select("request_id", "batch_id", *R.report_cells(fields))
+    judged, fields = _judged_report(spark, base, EXAMPLE_SELECTION)
+    rows = _kept(judged, out_dir).select("request_id", "batch_id", *R.report_columns(fields))
     reports = os.path.join(out_dir, "reports")
     tsv.write_tsv(rows.drop("request_id"), reports, partition_by=["batch_id"])
-    E.rejects(judged).write.mode("overwrite").parquet(os.path.join(out_dir, "rejects"))
-    empty = (judged.groupBy("batch_id").agg(F.count_if(F.size("_rejects") == 0).alias("kept"))
-             .filter("kept = 0").select("batch_id"))
-    for r in empty.toLocalIterator():
-        tsv.write_header_only(spark, os.path.join(reports, f"batch_id={r.batch_id}"), R.header(fields))
+    empty = judged.groupBy("batch_id").agg(F.count_if(F.size("_rejects") == 0).alias("kept")).filter("kept = 0")
+    tsv.write_header_only(empty.select("batch_id"), reports, R.header(fields))
     return rows

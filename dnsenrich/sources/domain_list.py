@@ -28,3 +28,9 @@ def read_domain_list_files(spark: SparkSession, path: str) -> DataFrame:
     separator is set explicitly and one trailing CR is removed per line.
     """
     return spark.read.text(path, lineSep="\n").select(strip_one_cr(F.col("value")).alias("domain"))
+
+
+def read_domain_lists(spark: SparkSession, folder: str) -> DataFrame:
+    """Read many list files into ``(batch_id, domain)``; the files of list n are in ``folder/batch_id=n``."""
+    lines = spark.read.schema("value string, batch_id long").text(folder, lineSep="\n")
+    return lines.select("batch_id", strip_one_cr(F.col("value")).alias("domain"))

@@ -12,6 +12,7 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 TSV_OPTIONS = {
     "sep": "\t",
@@ -34,17 +35,10 @@ def write_tsv(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> Non
     writer.csv(path)
 
 
-def write_header_only(spark: SparkSession, path: str, columns: Sequence[str]) -> None:
-    """Write a report with a header and no rows into folder ``path``."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    target = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/part-00000-header.csv")
-    fs = target.getFileSystem(conf)
-    out = fs.create(target, True)
-    try:
-        out.write(bytearray(("\t".join(columns) + "\n").encode("utf-8")))
-    finally:
-        out.close()
+def write_header_only(groups: DataFrame, path: str, columns: Sequence[str]) -> None:
+    """Add a report with a header and no rows to ``path`` for each row of ``groups``, in a folder named by its columns."""
+    lines = groups.withColumn("value", F.lit("\t".join(columns)))
+    lines.write.mode("append").partitionBy(*groups.columns).text(path)
 
 
 def read_tsv(spark: SparkSession, path: str) -> DataFrame:
