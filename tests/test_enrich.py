@@ -83,7 +83,9 @@ def test_counts(spark, case):
     written = collections.Counter(k[1] for k in kept)
     batch_of = {r["request_id"]: r["batch_id"] for r in requests}
     per_facet = collections.Counter((batch_of[rid], f) for rid, _, f, _ in rejects)
-    for row in jobs.enrichment_counts_job(spark, base).collect():
+    rows = jobs.enrichment_counts_job(spark, base).collect()
+    assert {r.batch_id for r in rows} == set(lines)
+    for row in rows:
         b = row.batch_id
         assert row.lines_read == lines[b] and row.rows_written == written[b]
         assert row.rows_rejected == lines[b] - written[b]

@@ -1,19 +1,32 @@
 """Plan checks: unused facets are not read and no Python runs in the report path."""
 
+from dnsenrich.operators import ingest
+from dnsenrich.operators import report as R
 from dnsenrich.plans import jobs
+from dnsenrich.sources.tables import read_table
 
 
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_selection_reads_only_needed_facets(spark, tiny):
-    plan = _plan(jobs.select_fields_job(spark, tiny))
-    assert "categorization" in plan and "security" in plan
-    for other in ("cooccurrences", "related", "tags", "domain_history"):
-        assert f"= {other})" not in plan, other
+def test_selection_reads_only_needed_facets(spark, tiny, monkeypatch):
+    read = []
+    store = jobs.store_facets_from_raw
+
+    def spy(session, raw, root, facets):
+        read.extend(facets)
+        return store(session, raw, root, facets)
+
+    monkeypatch.setattr(jobs, "store_facets_from_raw", spy)
+    assert jobs.select_fields_job(spark, tiny).columns == ["request_id", "Domain", "Status", "SecurityCategories", "DGAScore"]
+    assert read == ["categorization", "security"]
 
 
 def test_no_python_in_report(spark, tiny):
-    plan = _plan(jobs.write_tsv_report_job(spark, tiny))
-    assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "PythonUDF" not in plan
+    """From the raw responses to the cells, before anything is stored."""
+    for facet in {f.facet for f in R.FIELDS}:
+        cells = [f.cell().alias(f.header) for f in R.FIELDS if f.facet == facet]
+        plan = _plan(ingest.ingest_facet(read_table(spark, tiny, "raw_responses"), facet).select(*cells))
+        assert "max_by" in plan, facet
+        assert "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan and "PythonUDF" not in plan
