@@ -105,6 +105,11 @@ def security_facet(geo_rows: DataFrame, entropy: DataFrame) -> DataFrame:
                        F.lit(None).cast("string").alias("error"))
 
 
+def _latest(column: str) -> F.Column:
+    """The value on the last day seen; of several that day, the one with the greatest TTL."""
+    return F.max_by(column, F.struct("seen_on", "ttl", "rr_class"))
+
+
 def domain_history_facet(observations: DataFrame, networks: DataFrame, suffixes: DataFrame,
                          as_of: dt.date = dt.date(2026, 3, 30)) -> DataFrame:
     """The record-history facet per (domain, rr_type): periods newest first, records and 21 features.
@@ -117,7 +122,7 @@ def domain_history_facet(observations: DataFrame, networks: DataFrame, suffixes:
     obs = observations.dropDuplicates()
     periods = D.build_rr_periods(obs)
     ttl_last = (obs.groupBy("domain", "rr_type", "rr")
-                .agg(F.max_by("ttl", "seen_on").alias("ttl"), F.max_by("rr_class", "seen_on").alias("rr_class")))
+                .agg(_latest("ttl").alias("ttl"), _latest("rr_class").alias("rr_class")))
     recs = (periods.select("domain", "rr_type", "first_seen", "last_seen", "newest_rank",
                            F.explode("rrs").alias("rr"))
             .join(ttl_last, ["domain", "rr_type", "rr"], "left"))
@@ -159,8 +164,7 @@ def ip_history_facet(observations: DataFrame, suffixes: DataFrame) -> DataFrame:
     """The IP-history facet for A records: names seen on each address and their diversity counts."""
     recs = D.a_records(observations)
     ttl_last = (observations.filter(F.col("rr_type") == "A")
-                .groupBy("domain", "rr").agg(F.max_by("ttl", "seen_on").alias("ttl"),
-                                             F.max_by("rr_class", "seen_on").alias("class")))
+                .groupBy("domain", "rr").agg(_latest("ttl").alias("ttl"), _latest("rr_class").alias("class")))
     rows = recs.join(ttl_last, (recs["domain"] == ttl_last["domain"]) & (recs["ip"] == ttl_last["rr"])).select(
         recs["ip"], recs["domain"], "ttl", "class")
     rrs = rows.groupBy("ip").agg(F.array_sort(F.collect_list(F.struct(

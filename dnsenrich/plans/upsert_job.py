@@ -18,8 +18,7 @@ from pyspark.sql import types as T
 
 from dnsenrich import schemas as S
 from dnsenrich.operators import upsert as U
-from dnsenrich.plans.facets import write_facet
-from dnsenrich.plans.delta_state import NewestState
+from dnsenrich.plans.delta_state import FacetTables, NewestState
 from dnsenrich.plans.store import LedgerTable, SnapshotTable, utc_day
 from dnsenrich.session import scratch_dir
 from dnsenrich.sources.domain_list import scan_domain_list
@@ -76,12 +75,16 @@ def merge_days(spark: SparkSession, raw: DataFrame, root: str, on_merge=None) ->
 
 
 def upsert_facet_tables(spark: SparkSession, base: str, root: str) -> DataFrame:
-    """Merge every day's responses into stored state and facet tables; summarise the final state."""
-    state = merge_days(spark, read_table(spark, base, "raw_responses"), root)
-    final = state.read()
-    for facet, table in U.facet_tables(final).items():
-        write_facet(table, os.path.join(root, "facets"), facet)
-    return U.state_summary(final)
+    """Merge each day's responses into stored state and facet tables; summarise the final state.
+
+    The facet tables are under ``root/facets``; read them with :class:`FacetTables`.
+    """
+    facets = FacetTables(spark, os.path.join(root, "facets"))
+
+    def refresh(number: int, rows: DataFrame, after: DataFrame) -> None:
+        facets.merge(rows, after, number)
+
+    return U.state_summary(merge_days(spark, read_table(spark, base, "raw_responses"), root, on_merge=refresh).read())
 
 
 def upsert_facet_tables_job(spark: SparkSession, base: str) -> DataFrame:

@@ -8,8 +8,10 @@ caller's function and never enter a DataFrame.
 Retry rules: a 4xx answer fails at once; a 5xx answer or a transport error
 (an exception from ``fetch``) is tried again, up to ``max_attempts`` tries in
 all, with exponential backoff.  Every lookup yields exactly one raw-response
-row, success or failure.  Write the result once and read it back: re-running
-an action would call the service again.
+row, success or failure.
+
+``fetch_responses`` is lazy, so each action on it calls the service again;
+``store_responses`` calls it once and returns what was stored.
 """
 
 from __future__ import annotations
@@ -63,3 +65,9 @@ def fetch_responses(needed: DataFrame, fetch: FetchFn, partitions: int = 8, max_
             yield out
 
     return lookups.mapInPandas(run, schema=S.RAW_RESPONSES)
+
+
+def store_responses(needed: DataFrame, fetch: FetchFn, path: str, **options) -> DataFrame:
+    """Fetch as :func:`fetch_responses` does, append the responses to the table at ``path``, and return the whole table."""
+    fetch_responses(needed, fetch, **options).write.mode("append").parquet(path)
+    return needed.sparkSession.read.schema(S.RAW_RESPONSES).parquet(path)

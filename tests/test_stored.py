@@ -11,6 +11,7 @@ from dnsenrich import schemas as S
 from dnsenrich.operators import derive as D
 from dnsenrich.operators import upsert as U
 from dnsenrich.plans import jobs
+from dnsenrich.plans.delta_state import FacetTables
 from dnsenrich.plans.upsert_job import upsert_enrichment, upsert_facet_tables
 from dnsenrich.streaming import jobs as SJ
 from dnsenrich.sources.tables import read_table
@@ -89,9 +90,9 @@ def test_upserts_match_batch(spark, odd):
     summary = upsert_facet_tables(spark, odd, root)
     again = upsert_facet_tables(spark, odd, root)
     assert_same_rows(spark_rows(again), spark_rows(summary), ["facet", "key", "rr_type"])
-    stored = spark.read.parquet(os.path.join(root, "facets", "categorization"))
+    stored = FacetTables(spark, os.path.join(root, "facets"))
     batch = jobs.ingest_categorization_job(spark, odd)
-    assert_same_rows(spark_rows(stored), spark_rows(batch), ["domain"])
+    assert_same_rows(spark_rows(stored.read("categorization")), spark_rows(batch), ["domain"])
     enriched = upsert_enrichment(spark, odd, tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     expected = jobs.enrich_domains_job(spark, odd).select("request_id", "domain", "status", "rip_score",
                                                           "threat_type")
