@@ -7,8 +7,11 @@ outermost quoted words are from.  Messages then get a place in their conversatio
 their text without quotes.
 
 Defined results: a null or empty text quotes nothing.  A message without a known original starts a conversation of its own.  If several
-earlier messages wrote a passage, the first counts, and the passage weighs less the more of them there are.  Repeated rows with one
-thread and message are parts of one message, returned once.  An empty table gives an empty table.
+earlier messages wrote a passage, the first counts, and the passage weighs less the more of them there are.  Different rows with one
+thread and message are parts of one message: their own texts are joined by empty lines, in the order of the texts, and the quotes of
+all parts count.  Equal parts count once.  Messages with a null thread are searched together, as one thread.  A message with a null
+number comes after all others of its thread, and no other answers it.  If thread or number is null, rows can't be told to be parts of
+one message, so each different text is a message of its own.  An empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -61,12 +64,18 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     Returns ``thread, message, answers, first_message, depth, place, text``: the message answered (null if none), the conversation's
     first message, the number of answers in between, the place in the conversation from 0, and the text without quotes.
     """
-    parsed = messages.select("thread", "message", F.arrow_udf(_parse, PARSED)("text").alias("p")).groupBy("thread", "message").agg(F.min("p").alias("p"))
-    parsed = parsed.select("thread", "message", "p.own", F.transform("p.passages", lambda x: F.struct(x["level"].alias("level"), F.xxhash64(x["hash_text"]).alias("passage"), x["words"].alias("words"))).alias("passages"))
+    # Structs equal each other when their fields are null, so messages with null keys take part in the joins.
+    alone = F.when(F.expr("thread is null or message is null"), F.xxhash64("text"))
+    number = F.struct(F.col("message").isNull().alias("last"), F.col("message").alias("number"), alone.alias("alone"))
+    parsed = messages.select(F.struct(F.col("thread").alias("id")).alias("thread"), number.alias("message"), F.arrow_udf(_parse, PARSED)("text").alias("p"))
+    passages = F.transform("p.passages", lambda x: F.struct(x["level"].alias("level"), F.xxhash64(x["hash_text"]).alias("passage"), x["words"].alias("words")))
+    parts = parsed.select("thread", "message", F.struct("p.own", passages.alias("passages")).alias("part")).groupBy("thread", "message").agg(F.sort_array(F.collect_set("part")).alias("parts"))
+    own = F.array_join(F.filter("parts.own", lambda text: text != ""), "\n\n")
+    parsed = parts.select("thread", "message", own.alias("own"), F.flatten("parts.passages").alias("passages"))
     parsed = stored(parsed, "messages")
     passages = parsed.select("thread", "message", F.inline("passages"))
     firsts = passages.where("level = 0").groupBy("thread", "passage").agg(F.min("message").alias("answers"), F.count_distinct("message").alias("writers"))
-    quotes = passages.where("level > 0").join(firsts, ["thread", "passage"]).where("answers < message")
+    quotes = passages.where("level > 0").join(firsts, ["passage", "thread"]).where("answers.number < message.number or message.last and not answers.last")
     votes = quotes.groupBy("thread", "message", "level", "answers").agg(F.sum(F.col("words") / F.col("writers")).alias("votes"))
     best = F.min(F.struct("level", (-F.col("votes")).alias("votes"), "answers"))
     links = votes.groupBy("thread", "message").agg(best["answers"].alias("answers"))
@@ -86,4 +95,4 @@ def link_quotes(messages: DataFrame) -> DataFrame:
     within = F.expr("row_number() over (partition by thread, top, depth order by message)") - 1
     placed = up.withColumn("within", within).join(before, ["thread", "top", "depth"])
     out = placed.join(linked, ["thread", "message"]).join(parsed.select("thread", "message", "own"), ["thread", "message"])
-    return out.select("thread", "message", "answers", F.col("top").alias("first_message"), "depth", (F.col("within") + F.col("before")).cast("long").alias("place"), F.col("own").alias("text"))
+    return out.select(F.col("thread.id").alias("thread"), F.col("message.number").alias("message"), F.col("answers.number").alias("answers"), F.col("top.number").alias("first_message"), "depth", (F.col("within") + F.col("before")).cast("long").alias("place"), F.col("own").alias("text"))

@@ -157,6 +157,18 @@ def test_quotes(spark):
     assert got[1]["text"] == "I do." and got[5]["text"] == ""
 
 
+def test_quotes_in_parts_and_without_keys(spark):
+    """Made-up messages: one in two parts and a copy, two without a number, and three without a thread, of which two share a number."""
+    ship_package(spark)
+    rows = [(1, 0, "Who comes?"), (1, 1, "Where?"), (1, 2, "The first part.\n> Who comes?"), (1, 2, "The second part."), (1, 2, "The second part."), (1, 3, "Fine.\n> The second part."),
+            (1, None, "Late.\n> Where?"), (1, None, "Later.\n> Late."), (None, 0, "Lost."), (None, 1, "Found.\n> Lost."), (None, 1, "Gone.")]
+    got = quote_linking.link_quotes(spark.createDataFrame(rows, "thread long, message long, text string")).collect()
+    assert {r["text"]: tuple(r)[:5] for r in got} == {
+        "Who comes?": (1, 0, None, 0, 0), "Where?": (1, 1, None, 1, 0), "The first part.\n\nThe second part.": (1, 2, 0, 0, 1), "Fine.": (1, 3, 2, 0, 2),
+        "Late.": (1, None, 1, 1, 1), "Later.": (1, None, None, None, 0), "Lost.": (None, 0, None, 0, 0), "Found.": (None, 1, 0, 0, 1), "Gone.": (None, 1, None, 1, 0)}
+    assert len(got) == 9
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
     assert exact_duplicates.mark_duplicates(none).isEmpty()
