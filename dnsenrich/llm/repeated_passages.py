@@ -11,7 +11,9 @@ falls into *stretches* of about a hundred strings each.
 3. Different stretches under one anchor are searched for repeated strings by merging transforms (``bwt_merge``).
 4. What was found is joined back to the documents and cut out.
 
-Only step 3 needs the stretches of an anchor in one place, once for each different text that they have.
+Only step 3 needs the stretches of an anchor in one place, once for each different text that they have.  At the edges of a passage that
+very many documents share, these are as many as the documents.  Beyond ``LARGE`` bytes, the strings under an anchor are therefore filed
+again, each under a hash of all its bytes.  Two places of each hash that recurs are merged, and what they show holds for all its places.
 
 Defined results: a null text is empty.  Identical rows count as occurrences of their own, so both lose what they share.  Texts shorter
 than ``length`` stay whole.  An empty table gives an empty table.  Rows are told apart by a 64-bit hash of ``doc_id`` and text.
@@ -29,13 +31,15 @@ from pyspark.sql import functions as F
 
 from dnsenrich.llm.bwt_merge import repeated_strings
 from dnsenrich.llm.tables import small_side, stored, text_or_empty
-from dnsenrich.llm.word_hashes import mix, text_slices
+from dnsenrich.llm.word_hashes import BASE, mix, text_slices
 
 ANCHOR = 32
 #: Bits of a string's smallest hash that tell the anchor's place in its slice.
 PLACE_BITS = 22
 #: Bytes of stretches that are merged at a time; an anchor with more of them is merged alone.
 UNIT = 60_000
+#: Bytes of different stretches under one anchor, beyond which their strings are filed one by one.
+LARGE = 1_000_000
 
 
 def _anchors(data: np.ndarray, length: int) -> np.ndarray:
@@ -148,6 +152,43 @@ def _merger(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
     return run
 
 
+def _hasher(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The strings of each stretch, ``stretch, place, string``, named by a hash of all their bytes."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names = batch.column("stretch").to_numpy()
+            for row, data, at in text_slices(batch.column("bytes")):
+                hashes, width = mix(np.arange(1, 257, dtype=np.uint64))[data], 1
+                while width < length:
+                    step = min(width, length - width)
+                    hashes, width = mix(hashes[:-step] * np.uint64(BASE) + hashes[step:]), width + step
+                places = np.arange(len(hashes))
+                text = np.searchsorted(at, places, "right") - 1
+                inside = places + length <= at[text + 1]
+                text, places = text[inside], places[inside]
+                yield pa.RecordBatch.from_arrays([pa.array(names[row + text]), pa.array((places - at[text]).astype(np.int32)), pa.array(hashes[inside].view(np.int64))], ["stretch", "place", "string"])
+
+    return run
+
+
+def _merged(stretches: DataFrame, length: int) -> DataFrame:
+    """Runs of strings that repeat among the ``stretches`` of an anchor."""
+    return stretches.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(_merger(length), "stretch long, low int, high int")
+
+
+def _merged_by_string(stretches: DataFrame, length: int) -> DataFrame:
+    """The same runs as from ``_merged``, without bringing the stretches of an anchor together."""
+    strings = stored(stretches.select("stretch", "bytes").mapInArrow(_hasher(length), "stretch long, place int, string long"), "strings")
+    place = F.struct("stretch", "place")
+    recurring = strings.groupBy("string").agg(F.min(place).alias("one"), F.max(place).alias("other")).where("one != other")
+    pairs = recurring.selectExpr("string", "inline(array(struct(string as name, one.*), struct(~string as name, other.*)))")
+    texts = pairs.join(stretches.select("stretch", "bytes"), "stretch").select(F.col("string").alias("anchor"), F.col("name").alias("stretch"), F.lit(1).alias("places"), F.expr(f"substring(bytes, place + 1, {length})").alias("bytes"))
+    repeated = small_side(stored(_merged(texts, length).select(F.col("stretch").alias("string")), "repeated-strings"))
+    found = strings.join(repeated, "string").withColumn("run", F.expr("place - row_number() over (partition by stretch order by place)"))
+    return found.groupBy("stretch", "run").agg(F.min("place").alias("low"), (F.max("place") + 1).alias("high")).drop("run")
+
+
 def _remover(length: int) -> Callable[[pa.Array, pa.Array], pa.Array]:
     def remove(texts: pa.Array, runs: pa.Array) -> pa.Array:
         kept, removed, spans = [], [], []
@@ -184,8 +225,12 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     members = stored(cut, "repeated-anchors")
 
     copies = members.groupBy("stretch").agg(F.count("*").alias("n"), F.max("strings").alias("high")).where("n > 1").select("stretch", F.lit(0).alias("low"), "high")
-    by_anchor = members.where("bytes is not null").select("anchor", "stretch", "places", "bytes").repartition("anchor").sortWithinPartitions("anchor")
-    merged = by_anchor.mapInArrow(_merger(length), "stretch long, low int, high int")
+    by_anchor = members.where("bytes is not null").select("anchor", "stretch", "places", "bytes")
+    large = by_anchor.groupBy("anchor").agg(F.sum(F.octet_length("bytes")).alias("size")).where(F.col("size") > LARGE)
+    large = F.broadcast(stored(large.select("anchor"), "large-anchors"))
+    merged = _merged(by_anchor.join(large, "anchor", "left_anti"), length)
+    if not large.isEmpty():
+        merged = merged.unionByName(_merged_by_string(by_anchor.join(large, "anchor", "left_semi").dropDuplicates(["stretch"]), length))
     runs = members.select("doc_key", "stretch", "first").join(copies.unionByName(merged), "stretch")
     runs = runs.groupBy("doc_key").agg(F.collect_set(F.struct((F.col("first") + F.col("low")).alias("low"), (F.col("first") + F.col("high")).alias("high"))).alias("runs"))
     remove = F.arrow_udf(_remover(length), "kept binary, n_removed long, n_spans long")

@@ -63,6 +63,39 @@ def test_repeated_passages(docs, rows):
     assert {i: (r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).hexdigest()) for i, r in got.items()} == plain.repeated_bytes(rows)
 
 
+def test_passage_in_many_surroundings_is_merged_in_small_parts(spark, monkeypatch, tmp_path):
+    """Made-up texts around one passage, some with a word before it or a whole text in common."""
+    ship_package(spark)
+    rng = random.Random(5)
+    some = lambda n: "".join(rng.choice("abcdefgh ") for _ in range(n))
+    passage, whole = some(500), some(300)
+    rows = [(k, some(250) + rng.choice(["", " the", " of the"]) + passage + some(250)) for k in range(80)]
+    rows += [(80, whole + passage), (81, whole + passage), (82, "ab" * 300 + passage)]
+    merger = repeated_passages._merger
+
+    def measured(length):
+        inner = merger(length)
+
+        def run(batches):
+            def seen():
+                sizes = {}
+                for batch in batches:
+                    for anchor, own in zip(batch.column("anchor").to_pylist(), batch.column("bytes").to_pylist()):
+                        sizes[anchor] = sizes.get(anchor, 0) + len(own or b"")
+                    yield batch
+                (tmp_path / os.urandom(8).hex()).write_text(str(max(sizes.values(), default=0)))
+
+            yield from inner(seen())
+
+        return run
+
+    monkeypatch.setattr(repeated_passages, "_merger", measured)
+    monkeypatch.setattr(repeated_passages, "LARGE", 5000, raising=False)
+    got = by_id(repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)))
+    assert {i: (r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).hexdigest()) for i, r in got.items()} == plain.repeated_bytes(rows)
+    assert 0 < max(int(f.read_text()) for f in tmp_path.iterdir()) <= 5000
+
+
 def test_merged_transforms_find_all_repeats():
     rng = random.Random(3)
     for shards in (1, 2, 3):
