@@ -7,11 +7,11 @@ To bring equal strings together without moving the corpus for each of its places
 falls into *stretches* of about a hundred strings each.
 
 1. Stretches are counted by anchor.  What is under an anchor that occurs once can't repeat and goes no further.
-2. The stretches that are left are cut out of their texts.  Equal stretches repeat as a whole and are settled by their count.
-3. Different stretches under one anchor are searched for repeated strings by merging transforms (``bwt_merge``).
+2. The stretches that are left are cut out of their texts.
+3. The stretches under one anchor are searched for repeated strings by merging transforms (``bwt_merge``).
 4. What was found is joined back to the documents and cut out.
 
-Only step 3 needs the stretches of an anchor in one place, once for each different text that they have.  At the edges of a passage that
+Only step 3 needs the stretches of an anchor in one place, once for each different text that they have, or twice if it recurs.  At the edges of a passage that
 very many documents share, these are as many as the documents.  Beyond ``LARGE`` bytes, the strings under an anchor are therefore filed
 again, each under a hash of all its bytes.  Two places of each hash that recurs are merged, and what they show holds for all its places.
 
@@ -117,12 +117,16 @@ def _cutter(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
 
 def _merger(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Runs of repeated strings, ``stretch, low, high``, in batches sorted by anchor."""
+    """Runs of repeated strings, ``stretch, low, high``, in batches sorted by anchor.
 
-    def merge(unit: dict[int, bytes]) -> Iterator[pa.RecordBatch]:
+    A row without bytes says that its stretch occurs more than once; a second copy of it is merged too.
+    """
+
+    def merge(unit: dict[tuple[int, int], bytes]) -> Iterator[pa.RecordBatch]:
         if unit:
-            names = np.array(list(unit), np.int64)
+            names, copy = np.array(list(unit), np.int64).T
             found = repeated_strings(list(unit.values()), length)
+            found = found[copy[found[:, 0]] == 0]
             if len(found):
                 new = np.concatenate([[True], (found[1:, 0] != found[:-1, 0]) | (found[1:, 1] != found[:-1, 1] + 1)])
                 first = np.flatnonzero(new)
@@ -131,10 +135,11 @@ def _merger(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unit, size = {}, 0
-        group, several, anchor = {}, False, None
+        group, copied, several, anchor = {}, set(), False, None
         for batch in batches:
             for a, name, places, own in zip(*(batch.column(c).to_pylist() for c in ("anchor", "stretch", "places", "bytes"))):
                 if a != anchor:
+                    group |= {(k, 1): group[k, 0] for k in copied}
                     if len(group) > 1 or several:
                         added = sum(map(len, group.values())) + len(group)
                         if size + added > UNIT:
@@ -142,9 +147,13 @@ def _merger(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
                             unit, size = {}, 0
                         unit |= group
                         size += added
-                    group, several, anchor = {}, False, a
-                group[name] = own
-                several |= places > 1
+                    group, copied, several, anchor = {}, set(), False, a
+                if own is None:
+                    copied.add(name)
+                else:
+                    group[name, 0] = own
+                    several |= places > 1
+        group |= {(k, 1): group[k, 0] for k in copied}
         if len(group) > 1 or several:
             unit |= group
         yield from merge(unit)
@@ -224,14 +233,16 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     cut = texts.join(wanted, "doc_key").mapInArrow(_cutter(length), "doc_key long, anchor long, stretch long, first int, strings int, places int, bytes binary")
     members = stored(cut, "repeated-anchors")
 
-    copies = members.groupBy("stretch").agg(F.count("*").alias("n"), F.max("strings").alias("high")).where("n > 1").select("stretch", F.lit(0).alias("low"), "high")
     by_anchor = members.where("bytes is not null").select("anchor", "stretch", "places", "bytes")
     large = by_anchor.groupBy("anchor").agg(F.sum(F.octet_length("bytes")).alias("size")).where(F.col("size") > LARGE)
     large = F.broadcast(stored(large.select("anchor"), "large-anchors"))
-    merged = _merged(by_anchor.join(large, "anchor", "left_anti"), length)
+    copied = members.groupBy("anchor", "stretch").agg(F.count("*").alias("n")).where("n > 1").selectExpr("anchor", "stretch", "0 as places", "cast(null as binary) as bytes")
+    # What is under a large anchor is merged with its own copies only; what its stretches share is found string by string.
+    alone = by_anchor.unionByName(copied).join(large.withColumn("large", F.lit(True)), "anchor", "left").withColumn("anchor", F.when(F.col("large"), F.col("stretch")).otherwise(F.col("anchor")))
+    merged = _merged(alone.drop("large"), length)
     if not large.isEmpty():
         merged = merged.unionByName(_merged_by_string(by_anchor.join(large, "anchor", "left_semi").dropDuplicates(["stretch"]), length))
-    runs = members.select("doc_key", "stretch", "first").join(copies.unionByName(merged), "stretch")
+    runs = members.select("doc_key", "stretch", "first").join(merged, "stretch")
     runs = runs.groupBy("doc_key").agg(F.collect_set(F.struct((F.col("first") + F.col("low")).alias("low"), (F.col("first") + F.col("high")).alias("high"))).alias("runs"))
     remove = F.arrow_udf(_remover(length), "kept binary, n_removed long, n_spans long")
     told = rows.join(small_side(stored(runs, "repeats")), "doc_key", "left").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), remove("text", "runs").alias("r"))

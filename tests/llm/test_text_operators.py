@@ -96,6 +96,21 @@ def test_passage_in_many_surroundings_is_merged_in_small_parts(spark, monkeypatc
     assert 0 < max(int(f.read_text()) for f in tmp_path.iterdir()) <= 5000
 
 
+def test_whole_repeats_are_found_by_merging(spark, monkeypatch):
+    """Made-up texts that are copies of each other lose nothing when merging finds nothing."""
+    ship_package(spark)
+    rng = random.Random(9)
+    text = "".join(rng.choice("abcdefgh ") for _ in range(900))
+    copies = spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")
+    assert {r["n_removed"] for r in repeated_passages.remove_repeats(copies).collect()} == {900}
+
+    def nothing(length):
+        return lambda batches: (batch.select(["stretch"]).slice(0, 0) for batch in batches if batch.num_rows < 0)
+
+    monkeypatch.setattr(repeated_passages, "_merger", nothing)
+    assert {r["n_removed"] for r in repeated_passages.remove_repeats(copies).collect()} == {0}
+
+
 def test_merged_transforms_find_all_repeats():
     rng = random.Random(3)
     for shards in (1, 2, 3):
