@@ -10,7 +10,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dnsenrich.llm import exact_duplicates, kd_sharding, near_duplicates, phrase_index, quality_classifier, repeated_passages, source_mixing, token_counts, token_records
+from dnsenrich.llm import (exact_duplicates, fill_in_middle, fingerprint_links, kd_sharding, near_duplicates, phrase_index, quality_classifier,
+                           repeated_passages, source_mixing, token_counts, token_records, vector_codes)
 from dnsenrich.llm.tables import read_table
 
 
@@ -71,3 +72,21 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """What stays of each document without the 200-byte strings that occur more than once."""
     cleaned = repeated_passages.remove_repeats(read_table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def move_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill-in-the-middle texts of all documents: where each was cut, and digests of the new text and of the original rebuilt from it."""
+    made = fill_in_middle.fill_in_middle(read_table(spark, folder, "documents"), seed=1, plain_percent=10, spm_percent=20)
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars", "output_sha256", "restored_sha256")
+
+
+def link_by_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose 64-bit fingerprints differ in 3 bits or fewer, directly or through others."""
+    linked = fingerprint_links.link_by_fingerprint(read_table(spark, folder, "documents"), words=3, differing=3)
+    return linked.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding as 8 codebook entries of 16, and how much that loses."""
+    coded, books = vector_codes.compress_vectors(read_table(spark, folder, "embeddings"), parts=8, entries=16, rounds=6)
+    return vector_codes.with_label_error(coded).select("vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))

@@ -1,10 +1,13 @@
 """The rules of the text operators, stated in plain Python over lists of rows, for comparison on small tables."""
 
 import hashlib
+import math
 import re
 import zlib
 from collections import defaultdict
 
+import xxhash
+
 SPACE = "[\x20\x09-\x0D]"
 
 
@@ -109,3 +112,61 @@ def near_duplicates(docs, n=3, percent=85):
 
 def crc32(text):
     return zlib.crc32((text or "").encode())
+
+
+def middles(docs, seed=1):
+    """doc_id -> (n, form, prefix_chars, middle_chars, output)"""
+    out = {}
+    for i, text in docs:
+        text = text or ""
+        n, sha = len(text), hashlib.sha256(f"{seed}:{i}".encode()).hexdigest()
+        h = [int(sha[k:k + 8], 16) for k in range(0, 32, 8)]
+        a, b = sorted((h[0] % (n + 1), h[1] % (n + 1)))
+        prefix, middle, suffix = text[:a], text[a:b], text[b:]
+        if not text or re.search("<[PSM]>", text) or h[2] % 100 >= 90:
+            out[i] = (n, "plain", None, None, text)
+        elif h[3] % 100 < 20:
+            out[i] = (n, "spm", a, b - a, f"<S>{suffix}<P>{prefix}<M>{middle}")
+        else:
+            out[i] = (n, "psm", a, b - a, f"<P>{prefix}<S>{suffix}<M>{middle}")
+    return out
+
+
+def fingerprint(text, n=3):
+    """An unsigned 64-bit SimHash over word shingles, repeats included."""
+    w = [x for x in re.split(SPACE + "+", lower_ascii(text)) if x]
+    hashes = [xxhash.xxh64_intdigest(" ".join(w[k:k + n]).encode(), seed=42) for k in range(max(1, len(w) - n + 1))] if w else []
+    return sum(1 << bit for bit in range(64) if 2 * sum(h >> bit & 1 for h in hashes) > len(hashes))
+
+
+def components(ids, linked):
+    """id -> smallest id that links lead to; ``linked`` judges a pair."""
+    low = {i: i for i in ids}
+    changed = True
+    while changed:
+        changed = False
+        for i in ids:
+            for j in ids:
+                if low[j] < low[i] and linked(i, j):
+                    low[i], changed = low[j], True
+    return low
+
+
+def vector_codes(vectors, parts=8, entries=16, rounds=6):
+    """vectors: id -> list of components.  (id -> (codes, error), codebooks)"""
+    ids = sorted(vectors)
+    size = len(vectors[ids[0]]) // parts
+    cut = {i: [[math.floor(4096 * x) for x in vectors[i][p * size:(p + 1) * size]] for p in range(parts)] for i in ids}
+    books = [[cut[i][p] for i in ids[:entries]] for p in range(parts)]
+
+    def nearest(part, book):
+        return min((sum((x - y) ** 2 for x, y in zip(part, entry)), k) for k, entry in enumerate(book))
+
+    for _ in range(rounds):
+        for p, book in enumerate(books):
+            own = {}
+            for i in ids:
+                own.setdefault(nearest(cut[i][p], book)[1], []).append(cut[i][p])
+            books[p] = [[sum(x) // len(own[k]) for x in zip(*own[k])] if k in own else entry for k, entry in enumerate(book)]
+    found = {i: [nearest(cut[i][p], books[p]) for p in range(parts)] for i in ids}
+    return {i: ("".join(f"{k:02x}" for _, k in f), sum(d for d, _ in f)) for i, f in found.items()}, books
