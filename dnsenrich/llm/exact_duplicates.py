@@ -2,8 +2,10 @@
 
 Texts without their white space are range-partitioned at sampled splitters and sorted, which puts equal texts side by side, and
 neighbours are compared in full.  Splitters hold only the beginning of a text and a hash of the rest, so that samples of long texts don't
-burden the driver.  The sort key ends in a few hashed bits of the document: a run of equal texts that is too long for one partition is
-cut by the splitters like any other range, and its parts are then joined by digest, on rows without text.
+burden the driver.
+
+A text with more copies than an average partition has rows is *frequent*; there are fewer such texts than partitions.  Its copies are
+dealt over several pieces, which are sorted like texts of their own, and only the best row of each piece is compared with the others.
 
 Of equal texts, the row with the most characters in the original text stays, then the one with the smallest ``doc_id``.
 
@@ -18,22 +20,33 @@ from pyspark.sql import functions as F
 
 from dnsenrich.llm.tables import SPACES, stored, text_or_empty
 
-#: Into so many pieces, at most, a run of equal texts can be cut.
-PIECES = 1024
 #: Characters of a text that its splitter holds.
 START = 32
 
 
-def mark_duplicates(docs: DataFrame) -> DataFrame:
-    """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``."""
+def sorted_runs(docs: DataFrame) -> DataFrame:
+    """``doc_id, chars, text_sha256`` with the run of equal texts that the row was found in.
+
+    ``best`` is the row of the run that stays and ``run_size`` its length; ``pieces`` is the number of runs that the text is spread over.
+    """
     text = text_or_empty()
     bare = F.regexp_replace(text, f"[{SPACES}]+", "")
-    rows = docs.select("doc_id", bare.alias("bare"), F.substring(bare, 1, START).alias("start"), F.xxhash64(bare).alias("rest"), F.char_length(text).alias("chars"), F.pmod(F.xxhash64("doc_id"), F.lit(PIECES)).cast("int").alias("piece"))
-    ranged = rows.repartitionByRange("start", "rest", "piece")
+    rows = docs.select("doc_id", bare.alias("bare"), F.substring(bare, 1, START).alias("start"), F.xxhash64(bare).alias("rest"), F.char_length(text).alias("chars"))
+    fair = max(1, docs.count() // int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    frequent = rows.groupBy("start", "rest").agg(F.ceil(F.count("*") / F.lit(fair)).alias("pieces")).where("pieces > 1")
+    dealt = rows.join(F.broadcast(stored(frequent, "frequent-texts")), ["start", "rest"], "left").withColumn("pieces", F.coalesce("pieces", F.lit(1)))
+    ranged = dealt.withColumn("piece", F.pmod(F.xxhash64("doc_id"), F.col("pieces"))).repartitionByRange("start", "rest", "piece")
     best_first = Window.partitionBy("start", "rest", "piece", "bare").orderBy(F.col("chars").desc(), F.col("doc_id").asc_nulls_last())
     run = best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    runs = ranged.select("doc_id", "chars", F.sha2(F.col("bare"), 256).alias("text_sha256"), F.row_number().over(best_first).alias("nth"), F.count("*").over(run).alias("run_size"))
-    members = stored(runs, "sorted-runs")
     order = F.struct((-F.col("chars")).alias("chars"), F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("doc_id"))
-    groups = members.where("nth = 1").groupBy("text_sha256").agg(F.min(order)["doc_id"].alias("keep_id"), F.sum("run_size").alias("group_size"))
-    return members.join(groups, "text_sha256").select("doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
+    found = ranged.select("doc_id", F.sha2(F.col("bare"), 256).alias("text_sha256"), "pieces", F.row_number().over(best_first).alias("nth"), F.first(order).over(best_first).alias("best"), F.count("*").over(run).alias("run_size"))
+    return stored(found, "sorted-runs")
+
+
+def mark_duplicates(docs: DataFrame) -> DataFrame:
+    """One row per document: ``doc_id, keep_id, group_size, kept, text_sha256``."""
+    runs = sorted_runs(docs)
+    heads = runs.where("pieces > 1 and nth = 1").groupBy("text_sha256").agg(F.min("best").alias("best"), F.sum("run_size").alias("run_size"))
+    spread = runs.where("pieces > 1").select("doc_id", "text_sha256").join(F.broadcast(stored(heads, "frequent-heads")), "text_sha256")
+    columns = [F.col("doc_id"), F.col("best.doc_id").alias("keep_id"), F.col("run_size").alias("group_size"), F.col("doc_id").eqNullSafe(F.col("best.doc_id")).alias("kept"), F.col("text_sha256")]
+    return runs.where("pieces = 1").select(columns).unionAll(spread.select(columns))

@@ -217,7 +217,7 @@ def _shingler(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
 def component_ids(linked: DataFrame) -> DataFrame:
     """``linked`` with ``component_id``: the smallest ``doc_id`` of the component, or the document's own if its set is empty."""
     linked = stored(linked, "linked")
-    lowest = linked.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("lowest"))
+    lowest = stored(linked.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("lowest")), "lowest-ids")
     return linked.join(lowest, "component", "left").withColumn("component_id", F.when(F.col("component").isNull(), F.col("doc_id")).otherwise(F.col("lowest"))).drop("lowest")
 
 
@@ -228,7 +228,7 @@ def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     """
     linked = stored(link_near_duplicates(docs, words, percent).where("component is not null"), "linked")
     order = F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id").alias("id"), F.col("doc_key").alias("key"))
-    best = linked.groupBy("component").agg(F.min(order)["key"].alias("best"))
+    best = stored(linked.groupBy("component").agg(F.min(order)["key"].alias("best")), "best-rows")
     keys = linked.join(best, "component").groupBy("doc_key").agg(F.count("*").alias("copies"), F.max(F.col("doc_key") == F.col("best")).alias("stays"))
     odd = stored(keys.where("not stays or copies > 1"), "not-alone")
     key, copies, stays = (free_name(docs, x) for x in ("doc_key", "copies", "stays"))

@@ -2,7 +2,8 @@
 
 Labels say which texts are good; for the rest of the web nothing is known.  The classifier minimises the non-negative unbiased risk
 of positive-unlabelled learning: with the prior share p of good texts, the risk on bad texts is that on unlabelled texts taken as
-bad, less p times that on good texts taken as bad, and never below zero.
+bad, less p times that on good texts taken as bad, and never below zero.  The prior share is itself estimated without bad texts: among
+the unlabelled texts that look best to a first model, the good ones are as common, relative to their number, as among the trusted ones.
 
 The model is linear over the shape of a text: which kinds of characters follow each other, how long and how varied its words are and
 how often they repeat.  Neither language, source nor words themselves are inputs.
@@ -11,7 +12,7 @@ The fit takes at most ``SAMPLE`` good and ``SAMPLE`` unlabelled rows, those with
 are scored on their whole texts.
 
 Defined results: a null or empty text has all features at zero and gets a score like any other.  Rows with a null label are
-unlabelled.  Without any good text the fit fails with an error.
+unlabelled.  Without any good text nothing can be learned, and every text gets the score 0.5.  An empty table gives an empty table.
 """
 
 from __future__ import annotations
@@ -34,6 +35,8 @@ SAMPLE = 10_000
 KINDS = ["", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789", " \t", "\n\r", ".", ",;:", "!?", "'\"", "()[]{}<>", "|", "#$%&*+=@^~`", "-_/\\"]
 BEYOND_ASCII = len(KINDS)
 N_KINDS = 16
+#: Pairs of kinds, and six numbers about words.
+N_FEATURES = N_KINDS**2 + 6
 
 
 def _kind_of_byte() -> np.ndarray:
@@ -97,6 +100,21 @@ def fit_positive_unlabelled(good: np.ndarray, unlabelled: np.ndarray, prior: flo
     return QualityModel(mean, spread, w, prior)
 
 
+def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among the unlabelled ones.
+
+    A model fitted on half of the rows scores the other half.  Of the unlabelled texts above a score, at least the share of trusted ones
+    above it, times the prior, are good.  The tightest of these bounds, each with room for chance, is the estimate.
+    """
+    halves = [(x[::2], x[1::2] if len(x) > 1 else x) for x in (good, unlabelled)]
+    model = fit_positive_unlabelled(halves[0][0], halves[1][0], 0.5)
+    trusted, others = (np.sort(model.score(half[1])) for half in halves)
+    above = [1 - np.searchsorted(scores, trusted, "left") / len(scores) for scores in (trusted, others)]
+    room = np.sqrt(np.log(20) / 2) * (1 / np.sqrt(len(trusted)) + 1 / np.sqrt(len(others)))
+    best = int(((above[1] + room) / above[0]).argmin())
+    return float(np.clip(above[1][best] / above[0][best], 0.01, 0.99))
+
+
 def _per_text(make: Callable[[np.ndarray, np.ndarray], pa.Array], texts: pa.Array, kind: pa.DataType) -> pa.Array:
     return pa.concat_arrays([make(data, at) for _, data, at in text_slices(texts)] or [pa.array([], kind)])
 
@@ -106,22 +124,17 @@ def _feature_bytes(texts: pa.Array) -> pa.Array:
 
 
 def fit_quality_model(docs: DataFrame, labels: DataFrame, prior: float | None = None, sample: int = SAMPLE) -> QualityModel:
-    """Learn from ``labels`` (``doc_id, quality``; 1: trusted as good) and the texts of ``docs``.
-
-    Without a ``prior``, it is the share of good ones among the labelled rows.
-    """
+    """Learn from ``labels`` (``doc_id, quality``; 1: trusted as good) and the texts of ``docs``; other labels are not looked at."""
     ids = docs.select("doc_id").where("doc_id is not null")
-    marked = stored(labels.where("quality is not null").select("doc_id", "quality").join(ids, "doc_id", "left_semi"), "marked")
-    prior = min(0.99, max(0.01, prior or marked.agg(F.avg("quality")).first()[0] or 0.5))
-    good = marked.where("quality = 1").select("doc_id", F.lit(1).alias("good"))
+    good = labels.where("quality = 1").select("doc_id", F.lit(1).alias("good")).join(ids, "doc_id", "left_semi")
     some = [x.orderBy(unit_hash(5, F.col("doc_id")), "doc_id").limit(sample) for x in (good, ids.select("doc_id", F.lit(0).alias("good")))]
     chosen = small_side(stored(some[0].unionAll(some[1]), "fitted-on"))
     features = F.arrow_udf(_feature_bytes, "binary")
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("good", features("text").alias("x")).toArrow()
     x, good = np.array([np.frombuffer(b, np.float32) for b in rows["x"].to_pylist()]), np.array(rows["good"].to_pylist(), bool)
     if not good.any():
-        raise ValueError("no text is labelled as good")
-    return fit_positive_unlabelled(x[good], x[~good], prior)
+        return QualityModel(np.zeros(1), np.ones(1), np.zeros(N_FEATURES + 1), 0.5)
+    return fit_positive_unlabelled(x[good], x[~good], prior or estimate_prior(x[good], x[~good]))
 
 
 def quality_score(model: QualityModel) -> Callable[[str], Column]:

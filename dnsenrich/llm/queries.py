@@ -10,9 +10,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dnsenrich.llm import (exact_duplicates, fill_in_middle, fingerprint_links, kd_sharding, near_duplicates, phrase_index, quality_classifier,
+from dnsenrich.llm import (exact_duplicates, fill_in_middle, fingerprint_links, kd_sharding, near_duplicates, phrase_index, quality_classifier, quote_linking,
                            repeated_passages, source_mixing, token_counts, token_records, vector_codes)
 from dnsenrich.llm.tables import read_table
+from dnsenrich.session import checkpoint_root
 
 
 def mix_by_source_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,8 +55,9 @@ def write_token_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def count_document_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """Tokens of each document, and whether they exceed a context of 4,096."""
-    counts = token_counts.count_tokens(read_table(spark, folder, "documents"), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    """Tokens of each document, and whether they exceed a context of 4,096.  Counts are kept in the shared folder for later runs."""
+    model, cache = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), os.path.join(checkpoint_root(spark), "token-count-cache")
+    counts = token_counts.count_tokens(read_table(spark, folder, "documents"), model, cache)
     return counts.withColumn("over_limit", F.col("n_tokens") > 4096)
 
 
@@ -90,3 +92,9 @@ def compress_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """Each embedding as 8 codebook entries of 16, and how much that loses."""
     coded, books = vector_codes.compress_vectors(read_table(spark, folder, "embeddings"), parts=8, entries=16, rounds=6)
     return vector_codes.with_label_error(coded).select("vec_id", "code", "error", "label_error", F.lit(vector_codes.codebook_digest(books)).alias("codebooks_sha256"))
+
+
+def rebuild_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """The messages of a discussion list in the order of their conversations, each without what it quotes."""
+    messages = read_table(spark, folder, "messages").select(F.col("thread_id").alias("thread"), F.col("message_id").alias("message"), "text")
+    return quote_linking.link_quotes(messages)

@@ -23,7 +23,7 @@ import sentencepiece
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from dnsenrich.llm.tables import text_or_empty
+from dnsenrich.llm.tables import stored, text_or_empty
 from dnsenrich.llm.words_of_texts import distinct_words, sums_by_text
 from dnsenrich.session import scratch_dir
 
@@ -86,4 +86,5 @@ def count_tokens(docs: DataFrame, model_path: str, cache_path: str | None = None
     fresh = missing.select("digest", count("text").alias("n_tokens"), F.lit(version).alias("version"))
     fresh.write.mode("append").partitionBy("version").parquet(cache_path)
     rows = docs.select("doc_id", F.octet_length(text_or_empty()).cast("long").alias("n_bytes"), digest)
-    return rows.join(cached().dropDuplicates(["digest"]), "digest").select("doc_id", "n_bytes", "n_tokens")
+    counts = stored(cached().dropDuplicates(["digest"]), "counts-by-text")
+    return rows.join(counts, "digest").select("doc_id", "n_bytes", "n_tokens")

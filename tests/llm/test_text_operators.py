@@ -4,6 +4,7 @@ import hashlib
 import os
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -49,6 +50,17 @@ def test_exact_duplicates(docs, rows):
     assert {i: (r["keep_id"], r["group_size"], r["kept"], r["text_sha256"]) for i, r in got.items()} == plain.exact_duplicates(rows)
 
 
+def test_copies_become_neighbours(spark):
+    """Made-up texts, one of them so frequent that it is spread over pieces; all copies of the others meet in one run."""
+    made = [(k, "the same  text") for k in range(90)] + [(90 + k, f"text {k // 3}" + " " * (k % 2)) for k in range(60)]
+    docs = spark.createDataFrame(made, "doc_id long, text string").repartition(4)
+    runs = exact_duplicates.sorted_runs(docs).collect()
+    assert {r["run_size"] for r in runs if r["doc_id"] >= 90} == {3} and {r["pieces"] for r in runs if r["doc_id"] >= 90} == {1}
+    assert sum(r["nth"] == 1 for r in runs if r["doc_id"] < 90) > 2
+    got = by_id(exact_duplicates.mark_duplicates(docs))
+    assert {i: (r["keep_id"], r["group_size"], r["kept"], r["text_sha256"]) for i, r in got.items()} == plain.exact_duplicates(made)
+
+
 def test_near_duplicates(docs, rows):
     got = by_id(near_duplicates.component_ids(near_duplicates.link_near_duplicates(docs, 3, 85)))
     assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == plain.near_duplicates(rows)
@@ -196,6 +208,20 @@ def test_quality(spark, docs):
     assert all((scores[k]["score"] >= 0.3) == (k % 5 > 0) for k in range(151, 300))
 
 
+def test_quality_without_labels_or_texts(spark, docs):
+    labels = spark.createDataFrame([(1, 0)], "doc_id long, quality int")
+    for texts in (docs, docs.limit(0)):
+        model = quality_classifier.fit_quality_model(texts, labels)
+        assert {r["score"] for r in texts.select(quality_classifier.quality_score(model)("text").alias("score")).collect()} <= {0.5}
+
+
+def test_estimated_prior():
+    """Made-up features: 30% of the unlabelled rows are like the trusted ones, the others lie apart."""
+    rng = np.random.default_rng(1)
+    good, unlabelled = rng.normal(2, 1, (2000, 3)), np.vstack([rng.normal(2, 1, (1200, 3)), rng.normal(-2, 1, (2800, 3))])
+    assert abs(quality_classifier.estimate_prior(good, rng.permutation(unlabelled)) - 0.3) < 0.05
+
+
 def test_quotes(spark):
     """A made-up thread with nested quotes, a reply to an earlier message and one without a known original."""
     ship_package(spark)
@@ -213,16 +239,28 @@ def test_quotes_in_parts_and_without_keys(spark):
     got = quote_linking.link_quotes(spark.createDataFrame(rows, "thread long, message long, text string")).collect()
     assert {r["text"]: tuple(r)[:5] for r in got} == {
         "Who comes?": (1, 0, None, 0, 0), "Where?": (1, 1, None, 1, 0), "The first part.\n\nThe second part.": (1, 2, 0, 0, 1), "Fine.": (1, 3, 2, 0, 2),
-        "Late.": (1, None, 1, 1, 1), "Later.": (1, None, None, None, 0), "Lost.": (None, 0, None, 0, 0), "Found.": (None, 1, 0, 0, 1), "Gone.": (None, 1, None, 1, 0)}
+        "Late.": (1, None, 1, 1, 1), "Later.\n> Late.": (1, None, None, None, 0), "Lost.": (None, 0, None, 0, 0), "Found.": (None, 1, 0, 0, 1), "Gone.": (None, 1, None, 1, 0)}
     assert len(got) == 9
 
 
+def test_only_linked_quotes_go(spark):
+    """Made-up messages with code, prompts, lines that start with a mark though nobody wrote them, broken lines and both kinds of line ends."""
+    ship_package(spark)
+    code = "    for x in y:\n        f(x)\n\n>>> f()\n0\n\n> Nobody wrote this.\n\ttabs \n"
+    thread = [(0, code), (1, "a friend wrote:\n>     for x in y:\n>\n>>>> f()\n> \ttabs \n  Mine.\n\n>>> g()"), (2, "One long line of several words.\r\nShort.\r\n"),
+              (3, "> One long line\n> of several words.\n> Short.\n\nFine.\n\n>> 0\n> gone forever, with more words"), (4, "> > One long line\n> of several words.\nYes\r\n\r\nNo"), (5, code)]
+    got = {r["message"]: (r["answers"], r["text"]) for r in quote_linking.link_quotes(spark.createDataFrame([(1, *r) for r in thread], "thread long, message long, text string")).collect()}
+    assert got == {0: (None, code), 1: (0, "  Mine.\n\n>>> g()"), 2: (None, thread[2][1]), 3: (2, "Fine.\n\n>> 0\n> gone forever, with more words"), 4: (3, "Yes\r\n\r\nNo"), 5: (None, code)}
+
+
 def test_empty_tables(spark, docs):
     none = docs.where("doc_id < 0")
+    assert token_counts.count_tokens(none, os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")).isEmpty()
     assert exact_duplicates.mark_duplicates(none).isEmpty()
     assert near_duplicates.link_near_duplicates(none).isEmpty()
     assert repeated_passages.remove_repeats(none).isEmpty()
     assert source_mixing.mix_sources(none).isEmpty()
     assert kd_sharding.add_shards(none, shards=4).isEmpty()
+    assert quote_linking.link_quotes(none.selectExpr("doc_id thread", "doc_id message", "text")).isEmpty()
     assert phrase_index.find_contamination(none, none.select(F.col("doc_id").alias("item_id"), "text")).isEmpty()
     assert token_records.read_records(*token_records.write_records(none, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), end_id=1)).isEmpty()
