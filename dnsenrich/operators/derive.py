@@ -18,13 +18,18 @@ from pyspark.sql import types as T
 
 from dnsenrich.functions import names as N
 from dnsenrich.functions import net
+from dnsenrich.session import stored
 
 DEFAULT_WITHIN_SECONDS = 30 * 60
 DEFAULT_TOP_K = 10
-# Points of one client and time bucket that are paired in one piece.
-PAIR_BLOCK = 4096
+# Points of one client and time slice that are compared one by one.
+PAIR_BLOCK = 64
+# Points of one client and time bucket beyond which its first domains are dealt over several pieces.
+PAIR_PIECE = 1 << 16
 DEFAULT_MAX_GAP_DAYS = 3
 EARTH_RADIUS_KM = 6371.0
+# Addresses whose ranges are searched in one piece.
+ADDRESS_BLOCK = 1 << 16
 
 
 # ------------------------------------------------------------------ passive DNS
@@ -53,40 +58,58 @@ def a_records(observations: DataFrame) -> DataFrame:
             .dropDuplicates(["domain", "ip"]))
 
 
+def _longest_prefixes(addresses: DataFrame, nets: DataFrame) -> DataFrame:
+    """Each ``address`` with the rows of ``nets`` of its longest prefix, found by an equi-join for each possible length."""
+    lengths = F.explode(F.sequence(F.lit(0), F.lit(32))).alias("prefix_length")
+    candidates = addresses.select("address", lengths).withColumn("_key", net.network_key(F.col("address"), F.col("prefix_length")))
+    matched = candidates.join(nets, ["prefix_length", "_key"]).drop("_key")
+    return (matched.withColumn("_best", F.max("prefix_length").over(Window.partitionBy("address")))
+            .filter(F.col("prefix_length") == F.col("_best")).drop("_best"))
+
+
+def disjoint_ranges(networks: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Nested prefixes cut into ranges that don't overlap: the ranges' ``start``, and the networks rows of each that has any.
+
+    A range reaches to the next start.  Ranges are also cut at every 65,536th address, so that each such block of addresses can be
+    worked on by itself.
+    """
+    nets = networks.filter(F.col("prefix_length").between(0, 32)).withColumn("_key", net.network_key(net.prefix_network(F.col("prefix")), F.col("prefix_length")))
+    nets = nets.filter(F.col("_key").isNotNull()).select("prefix", "prefix_length", "asn", "country_code", "lat", "lon", "_key")
+    first = F.call_function("shiftleft", F.col("_key"), F.lit(32) - F.col("prefix_length"))
+    edges = nets.select("prefix_length", first.alias("first")).distinct()
+    edges = edges.withColumn("end", F.col("first") + F.call_function("shiftleft", F.lit(1).cast("long"), F.lit(32) - F.col("prefix_length")))
+    blocks = edges.select("first", F.explode(F.sequence(F.col("first") - F.pmod("first", F.lit(ADDRESS_BLOCK)), F.col("end") - 1, F.lit(ADDRESS_BLOCK).cast("long"))).alias("block"))
+    starts = blocks.select(F.greatest("first", "block").alias("address")).unionAll(edges.select("end")).distinct()
+    return starts.withColumnRenamed("address", "start"), _longest_prefixes(starts, nets).withColumnRenamed("address", "start")
+
+
 def address_networks(addresses: DataFrame, networks: DataFrame) -> DataFrame:
     """Longest-prefix match: each distinct address with the networks rows of its longest containing prefix.
 
-    The match is an equi-join on ``(prefix_length, address >> (32 - length))``:
-    each address is expanded once per distinct prefix length in the table, so
-    no range or theta join is needed.  Addresses no prefix contains are absent.
+    Addresses and the starts of :func:`disjoint_ranges` are sorted together, and each address belongs to the last start before it: one
+    row per address, however many prefix lengths there are.  Addresses no prefix contains are absent.
     """
-    nets = (networks.select("prefix", "prefix_length", "asn", "country_code", "lat", "lon",
-                            net.prefix_network(F.col("prefix")).alias("_net"))
-            .filter(F.col("_net").isNotNull() & F.col("prefix_length").between(0, 32))
-            .withColumn("_key", net.network_key(F.col("_net"), F.col("prefix_length")))
-            .drop("_net"))
-    lengths = [r.prefix_length for r in nets.select("prefix_length").distinct().collect()]
-    if not lengths:
-        return addresses.select("address").limit(0).select(
-            "address", *[F.lit(None).cast(t).alias(c) for c, t in
-                         (("prefix", "string"), ("prefix_length", "int"), ("asn", "bigint"),
-                          ("country_code", "string"), ("lat", "double"), ("lon", "double"))])
-    candidates = addresses.select("address").distinct().select(
-        "address", F.explode(F.array(*[F.lit(int(n)) for n in sorted(lengths)])).alias("prefix_length"))
-    candidates = candidates.withColumn("_key", net.network_key(F.col("address"), F.col("prefix_length")))
-    matched = candidates.join(nets, ["prefix_length", "_key"])
-    longest = Window.partitionBy("address")
-    return (matched.withColumn("_best", F.max("prefix_length").over(longest))
-            .filter(F.col("prefix_length") == F.col("_best"))
-            .select("address", "prefix", "prefix_length", "asn", "country_code", "lat", "lon"))
+    starts, of_range = disjoint_ranges(networks)
+    none = F.lit(None).cast("long")
+    events = addresses.select("address").distinct().select("address", none.alias("start")).unionAll(starts.select("start", "start"))
+    in_order = Window.partitionBy(F.shiftright("address", 16)).orderBy("address", F.col("start").isNull())
+    placed = events.select("address", F.col("start").isNull().alias("asked"), F.last("start", ignorenulls=True).over(in_order).alias("start"))
+    return placed.filter("asked").join(of_range, "start").select("address", "prefix", "prefix_length", "asn", "country_code", "lat", "lon")
 
 
-def hosting_footprint(observations: DataFrame, networks: DataFrame) -> DataFrame:
-    """Per domain with A records: distinct addresses, their prefixes, origin ASNs and countries."""
+def hosted_records(observations: DataFrame, networks: DataFrame) -> DataFrame:
+    """Each domain's addresses with their networks rows (null if none): ``domain, ip, prefix, asn, country_code, lat, lon``.
+
+    The networks of addresses are stored first, so that Spark can split an address that very many domains share.
+    """
     recs = a_records(observations)
-    matched = address_networks(recs, networks)
-    rows = recs.join(matched, "address", "left")
-    return (rows.groupBy("domain")
+    matched = stored(address_networks(recs, networks), "address-networks")
+    return recs.join(matched, "address", "left").select("domain", "ip", "prefix", "asn", "country_code", "lat", "lon")
+
+
+def footprints(hosted: DataFrame) -> DataFrame:
+    """Per domain of :func:`hosted_records`: distinct addresses, their prefixes, origin ASNs and countries."""
+    return (hosted.groupBy("domain")
             .agg(F.count_distinct("ip").alias("rips"),
                  F.array_sort(F.collect_set("prefix")).alias("prefixes"),
                  F.array_sort(F.collect_set("asn")).alias("asns"),
@@ -95,6 +118,11 @@ def hosting_footprint(observations: DataFrame, networks: DataFrame) -> DataFrame
             .select("domain", "rips", "prefixes", "asns", "country_codes", "div_rips"))
 
 
+def hosting_footprint(observations: DataFrame, networks: DataFrame) -> DataFrame:
+    """Per domain with A records: distinct addresses, their prefixes, origin ASNs and countries."""
+    return footprints(hosted_records(observations, networks))
+
+
 def _haversine(a: Column, b: Column) -> Column:
     lat1, lon1 = F.radians(a["lat"]), F.radians(a["lon"])
     lat2, lon2 = F.radians(b["lat"]), F.radians(b["lon"])
@@ -103,15 +131,18 @@ def _haversine(a: Column, b: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(h))
 
 
-def domain_locations(observations: DataFrame, networks: DataFrame) -> DataFrame:
-    """Distinct ``(domain, lat, lon)`` of the networks hosting each domain's A records."""
-    recs = a_records(observations)
-    matched = address_networks(recs, networks).filter(F.col("lat").isNotNull() & F.col("lon").isNotNull())
-    return recs.join(matched, "address").select("domain", "lat", "lon").distinct()
+def domain_locations(hosted: DataFrame) -> DataFrame:
+    """Distinct ``(domain, lat, lon)`` of :func:`hosted_records`."""
+    return hosted.filter(F.col("lat").isNotNull() & F.col("lon").isNotNull()).select("domain", "lat", "lon").distinct()
+
 
+def geo_spread(observations: DataFrame, networks: DataFrame) -> DataFrame:
+    """Distinct hosting locations per domain and the haversine distance sum and mean over their pairs."""
+    return distances(domain_locations(hosted_records(observations, networks)))
 
-def geo_spread(observations: DataFrame, networks: DataFrame, block_size: int = 256) -> DataFrame:
-    """Distinct hosting locations per domain and the haversine distance sum and mean over their pairs.
+
+def distances(locs: DataFrame, block_size: int = 256) -> DataFrame:
+    """Per domain the number of its locations and the haversine distance sum and mean over their pairs.
 
     The pair sum is computed block-wise: a domain's locations are hashed into
     blocks of about ``block_size``, blocks are paired within the domain
@@ -119,7 +150,6 @@ def geo_spread(observations: DataFrame, networks: DataFrame, block_size: int = 2
     functions.  No row per location pair is ever produced, and a domain with
     many locations spreads over many tasks.
     """
-    locs = domain_locations(observations, networks)
     counts = locs.groupBy("domain").agg(F.count(F.lit(1)).alias("locations"))
     blocked = (locs.join(counts, "domain")
                .withColumn("_blocks", F.ceil(F.col("locations") / F.lit(block_size)))
@@ -269,35 +299,48 @@ def follow_counts_between(first: DataFrame, later: DataFrame, within_seconds: in
                           block: int = PAIR_BLOCK) -> DataFrame:
     """``(domain, related, score)`` over pairs of a ``first`` point and a ``later`` point of one client.
 
-    The pair counts when the later point's domain differs and its time lies in
-    ``(t, t + within]``.  This is an interval join on ``(client, time bucket)``:
-    the later side is listed under its own bucket and the one before, so each
-    pair meets exactly once.  A busy client's bucket is cut into blocks of about
-    ``block`` points, and each pair of blocks is joined by itself, so the pairs
-    spread over tasks.  Points folded by :func:`query_points` multiply their
-    counts instead of producing repeated pairs.
+    The pair counts when the later point's domain differs and its time lies in ``(t, t + within]``.  Time is cut into buckets as
+    long as the window.  A later point then follows the first points of its own bucket that come before it, and those of the bucket
+    before that come at or after the same place in it.
+
+    So only places within a bucket are compared, and a busy client's bucket is halved until a slice has about ``block`` points.
+    Where two points first fall into different halves, that alone decides their order, so these halves' counts per domain are
+    multiplied.  Only points that share a slice are compared one by one.  The work of a busy client thus grows with its queries
+    times its domains, not with the square of its queries.
     """
     width = int(within_seconds) * 1_000_000
     us = F.unix_micros("ts")
-    bucket = F.floor(us / width)
-    a = first.select("client", bucket.alias("bucket"), F.col("domain").alias("a"), us.alias("t"), F.col("n").alias("na"))
-    b = later.select("client", F.explode(F.array(bucket, bucket - 1)).alias("bucket"), F.col("domain").alias("b"),
-                     us.alias("t2"), F.col("n").alias("nb"))
-    busy = (a.select("client", "bucket").unionAll(b.select("client", "bucket"))
-            .groupBy("client", "bucket").agg(F.ceil(F.count(F.lit(1)) / F.lit(block)).cast("int").alias("blocks"))
-            .filter("blocks > 1"))
-
-    def dealt(points: DataFrame, own: str, other: str, *point: str) -> DataFrame:
-        blocks = F.coalesce("blocks", F.lit(1))
-        return (points.join(busy, ["client", "bucket"], "left")
-                .withColumn(own, F.pmod(F.xxhash64(*point), blocks).cast("int"))
-                .withColumn(other, F.explode(F.sequence(F.lit(0), blocks - 1))).drop("blocks"))
-
-    pairs = dealt(a, "i", "j", "a", "t").join(dealt(b, "j", "i", "b", "t2"), ["client", "bucket", "i", "j"])
-    pairs = pairs.filter((F.col("t2") > F.col("t")) & (F.col("t2") <= F.col("t") + width)
-                         & (F.col("a") != F.col("b")))
-    return (pairs.groupBy(F.col("a").alias("domain"), F.col("b").alias("related"))
-            .agg(F.sum(F.col("na") * F.col("nb")).alias("score")))
+    at = F.pmod(us, F.lit(width))
+    bucket = ((us - at) / width).cast("long")
+    a = first.select("client", bucket.alias("bucket"), F.col("domain").alias("a"), at.alias("at"), F.col("n").alias("na"))
+    buckets = F.explode(F.array(F.struct(bucket.alias("bucket"), F.lit(0).alias("side")), F.struct((bucket - 1).alias("bucket"), F.lit(1).alias("side"))))
+    b = later.select("client", buckets.alias("in"), F.col("domain").alias("b"), at.alias("at"), F.col("n").alias("nb")).select("client", "in.*", "b", "at", "nb")
+    points = a.select("client", "bucket").unionAll(b.select("client", "bucket")).groupBy("client", "bucket").agg(F.count(F.lit(1)).alias("points"))
+    busy = stored(points.filter(F.col("points") > block).select(
+        "client", "bucket", F.ceil(F.log2(F.col("points") / F.lit(block))).cast("int").alias("halvings"),
+        F.ceil(F.col("points") / F.lit(PAIR_PIECE)).cast("int").alias("pieces")), "busy-buckets")
+
+    def sliced(rows: DataFrame) -> DataFrame:
+        return (rows.join(busy, ["client", "bucket"], "left").withColumn("halvings", F.coalesce("halvings", F.lit(0)))
+                .withColumn("pieces", F.coalesce("pieces", F.lit(1))).withColumn("slice", F.expr(f"shiftleft(at, halvings) div {width}")))
+
+    a = sliced(a).withColumn("piece", F.pmod(F.xxhash64("a"), F.col("pieces")).cast("int"))
+    b = sliced(b).withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+    key = ["client", "bucket", "piece"]
+    near = (a.select(*key, "slice", "a", "na", F.col("at").alias("t")).join(b, [*key, "slice"])
+            .filter(F.expr("a != b and if(side = 0, t < at, t >= at)")).select("a", "b", (F.col("na") * F.col("nb")).alias("n")))
+
+    def halves(rows: DataFrame, domain: str, n: str, side: Column) -> DataFrame:
+        """Counts per domain of each half; ``side`` is the half whose first points count."""
+        level = rows.filter("halvings > 0").withColumn("level", F.explode(F.sequence(F.lit(1), F.col("halvings"))))
+        level = level.withColumn("node", F.expr(f"shiftleft(at, level) div {width}")).withColumn("half", F.col("node") % 2)
+        level = level.withColumn("first_half", side).filter("first_half is not null")
+        return level.groupBy(*key, "level", F.shiftright("node", 1).alias("parent"), "first_half", domain).agg(F.sum(n).alias(n))
+
+    # On side 0 first points in the lower half count for later ones in the upper half, on side 1 the other way round.
+    far = halves(a, "a", "na", F.col("half")).join(halves(b, "b", "nb", F.expr("if(half != side, side, null)")), [*key, "level", "parent", "first_half"])
+    far = far.filter("a != b").select("a", "b", (F.col("na") * F.col("nb")).alias("n"))
+    return near.unionAll(far).groupBy(F.col("a").alias("domain"), F.col("b").alias("related")).agg(F.sum("n").alias("score"))
 
 
 def follow_counts(points: DataFrame, within_seconds: int = DEFAULT_WITHIN_SECONDS) -> DataFrame:
@@ -318,7 +361,7 @@ def top_k(scored: DataFrame, other: str, k: int) -> DataFrame:
 def build_related(queries: DataFrame, within_seconds: int = DEFAULT_WITHIN_SECONDS, k: int = DEFAULT_TOP_K
                   ) -> DataFrame:
     """Each domain's top-k related domains: asked by the same client shortly after it."""
-    scored = follow_counts(query_points(queries), within_seconds)
+    scored = follow_counts(stored(query_points(queries), "query-points"), within_seconds)
     return top_k(scored, "related", k).select("domain", "related", "score", "rank")
 
 
@@ -339,7 +382,7 @@ def normalise_top_k(counts: DataFrame, k: int) -> DataFrame:
 def build_cooccurrences(queries: DataFrame, within_seconds: int = DEFAULT_WITHIN_SECONDS,
                         k: int = DEFAULT_TOP_K) -> DataFrame:
     """Each domain's top-k co-occurring domains, scores scaled to sum to 1."""
-    follows = follow_counts(query_points(queries), within_seconds)
+    follows = follow_counts(stored(query_points(queries), "query-points"), within_seconds)
     return normalise_top_k(cooccurrence_counts(follows), k)
 
 

@@ -17,7 +17,7 @@ from dnsenrich import schemas as S
 from dnsenrich.operators import derive as D
 
 from dnsenrich.plans.facets import read_facets, write_facet
-from dnsenrich.session import cut_lineage, scratch_dir
+from dnsenrich.session import cut_lineage, scratch_dir, stored
 from dnsenrich.sources.domain_list import scan_domain_list
 from dnsenrich.sources.tables import read_table
 
@@ -142,9 +142,10 @@ def domain_history_facet(observations: DataFrame, networks: DataFrame, suffixes:
         .cast(T.ArrayType(S.PERIOD)).alias("periods"),
         F.transform("_rs", lambda e: e["r"]).cast(T.ArrayType(S.DATED_RECORD)).alias("records"))
     ttl = D.ttl_statistics(obs).drop("observations")
-    host = D.hosting_footprint(obs, networks)
-    spread = D.geo_spread(obs, networks).select("domain", "geo_distance_sum", "geo_distance_mean")
-    places = D.domain_locations(obs, networks).groupBy("domain").agg(
+    hosted = stored(D.hosted_records(obs, networks), "hosted-records")
+    host, locations = D.footprints(hosted), D.domain_locations(hosted)
+    spread = D.distances(locations).select("domain", "geo_distance_sum", "geo_distance_mean")
+    places = locations.groupBy("domain").agg(
         F.array_sort(F.collect_list(F.struct("lat", "lon"))).alias("locations"))
     flags = D.record_flags(obs, as_of).withColumn("age", F.col("age").cast("long"))
     bases = D.base_domains(obs, suffixes)
@@ -189,7 +190,7 @@ def derive_all_facets(spark: SparkSession, base: str, out_root: str) -> DataFram
     """Write every log-derived facet table under ``out_root``; return row counts per facet."""
     obs, queries = _obs(spark, base), _queries(spark, base)
     networks, suffixes = read_table(spark, base, "networks"), read_table(spark, base, "suffixes")
-    follows = cut_lineage(D.follow_counts(D.query_points(queries)))
+    follows = cut_lineage(D.follow_counts(stored(D.query_points(queries), "query-points")))
     related = D.top_k(follows, "related", D.DEFAULT_TOP_K)
     cooc = D.normalise_top_k(D.cooccurrence_counts(follows), D.DEFAULT_TOP_K)
     tables = {
@@ -201,8 +202,8 @@ def derive_all_facets(spark: SparkSession, base: str, out_root: str) -> DataFram
     }
     for facet, df in tables.items():
         write_facet(df.select(*S.facet_schema(facet).fieldNames()), out_root, facet)
-    stored = read_facets(spark, out_root, tables)
-    counts = [stored[f].agg(F.lit(f).alias("facet"), F.count(F.lit(1)).alias("rows")) for f in tables]
+    written = read_facets(spark, out_root, tables)
+    counts = [written[f].agg(F.lit(f).alias("facet"), F.count(F.lit(1)).alias("rows")) for f in tables]
     out = counts[0]
     for c in counts[1:]:
         out = out.unionByName(c)
@@ -214,22 +215,28 @@ def derive_all_facets_job(spark: SparkSession, base: str) -> DataFrame:
     return derive_all_facets(spark, base, scratch_dir(spark, "derive_all_facets"))
 
 
-def enrich_from_logs_job(spark: SparkSession, base: str) -> DataFrame:
-    """Each domain request with related and co-occurring domains and visitor countries from the log."""
-    queries = _queries(spark, base)
-    requests = scan_domain_list(read_table(spark, base, "lookup_requests")).drop("batch_id")
-    follows = D.follow_counts(D.query_points(queries))
-    related = D.ranked_list(D.top_k(follows, "related", D.DEFAULT_TOP_K), [("related", "domain"), ("score", "score")],
-                            "related", S.RELATED)
-    cooc = D.ranked_list(D.normalise_top_k(D.cooccurrence_counts(follows), D.DEFAULT_TOP_K),
-                         [("cooccurring", "domain"), ("score", "score")], "cooccurrences", S.COOCCURRENCE)
-    geo = geodiversity_lists(D.visitor_geodiversity(queries))
-    out = requests
-    for lists, name, element in ((related, "related", S.RELATED), (cooc, "cooccurrences", S.COOCCURRENCE),
-                                 (geo, "geodiversity", S.GEO)):
-        side = lists.withColumnRenamed("domain", f"_{name}_key")
-        out = out.join(side, out["domain"] == side[f"_{name}_key"], "left").drop(f"_{name}_key")
-        out = out.withColumn(name, F.coalesce(F.col(name), F.array().cast(T.ArrayType(element))))
-    return out.select("request_id", "domain", "related", "cooccurrences", "geodiversity")
+def enrich_from_logs(requests: DataFrame, queries: DataFrame) -> DataFrame:
+    """``requests`` (``request_id, domain``) with related and co-occurring domains and visitor countries from the log.
+
+    Only pairs with a requested domain are counted.  The lists are stored per requested domain and then joined once, so that Spark
+    can split a domain that very many requests name.
+    """
+    asked = stored(requests.select("domain").distinct(), "requested-domains")
+    points = stored(D.query_points(queries), "query-points")
+    own = stored(points.join(asked, "domain", "left_semi"), "requested-points")
+    after = stored(D.follow_counts_between(own, points), "follow-counts")
+    before = D.follow_counts_between(points, own).select(F.col("related").alias("domain"), F.col("domain").alias("related"), "score")
+    near = after.unionAll(before).groupBy("domain", F.col("related").alias("cooccurring")).agg(F.sum("score").alias("score"))
+    related = D.ranked_list(D.top_k(after, "related", D.DEFAULT_TOP_K), [("related", "domain"), ("score", "score")], "related", S.RELATED)
+    cooc = D.ranked_list(D.normalise_top_k(near, D.DEFAULT_TOP_K), [("cooccurring", "domain"), ("score", "score")], "cooccurrences", S.COOCCURRENCE)
+    geo = geodiversity_lists(D.visitor_geodiversity(queries.join(asked, "domain", "left_semi")))
+    lists = asked.join(related, "domain", "left").join(cooc, "domain", "left").join(geo, "domain", "left")
+    out = requests.join(stored(lists, "lists-from-logs"), "domain", "left")
+    filled = [F.coalesce(F.col(name), F.array().cast(T.ArrayType(element))).alias(name)
+              for name, element in (("related", S.RELATED), ("cooccurrences", S.COOCCURRENCE), ("geodiversity", S.GEO))]
+    return out.select("request_id", "domain", *filled)
 
 
+def enrich_from_logs_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each domain request with related and co-occurring domains and visitor countries from the log."""
+    return enrich_from_logs(scan_domain_list(read_table(spark, base, "lookup_requests")), _queries(spark, base))
