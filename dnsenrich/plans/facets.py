@@ -13,6 +13,7 @@ import os
 from typing import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dnsenrich import schemas as S
@@ -49,10 +50,24 @@ def store_facet(raw: DataFrame, root: str, facet: str) -> DataFrame:
     return read_facet(raw.sparkSession, root, facet)
 
 
-def store_facets_from_raw(spark: SparkSession, raw: DataFrame, root: str, facets: Iterable[str] = S.FACETS
-                          ) -> dict[str, DataFrame]:
+def responses_for(raw: DataFrame, requests: DataFrame, rr_types: Iterable[str] | None = None) -> DataFrame:
+    """The responses that ``requests`` ask for, so that no other body is shuffled or decoded.
+
+    The first column of ``requests`` is the lookup key.  History responses are narrowed to ``rr_types``, if given.  Spark broadcasts a
+    short list of keys, and filters the scan by a Bloom filter of a long one.
+    """
+    asked = requests.select(F.col(requests.columns[0]).alias("_asked")).distinct()
+    if rr_types is not None:
+        raw = raw.filter(~F.col("facet").isin(*S.HISTORY_FACETS) | F.col("rr_type").isin(*rr_types))
+    return raw.join(asked, F.col("key") == F.col("_asked"), "left_semi")
+
+
+def store_facets_from_raw(spark: SparkSession, raw: DataFrame, root: str, facets: Iterable[str] = S.FACETS,
+                          payload: bool = True) -> dict[str, DataFrame]:
     """Write the facet tables built from ``raw`` under ``root`` and return them read back.
 
+    Without ``payload``, only whether a lookup failed and why is written, and payload columns read as null.
+
     The raw table is read once: one grouped pass keeps the newest response per
     ``(facet, key, rr_type)`` and is written to ``root/newest`` partitioned by
     facet, and each facet table is decoded from its own partition of that copy.
@@ -63,5 +78,6 @@ def store_facets_from_raw(spark: SparkSession, raw: DataFrame, root: str, facets
     ingest.newest_per_lookup(wanted).write.mode("overwrite").partitionBy("facet").parquet(newest_path)
     newest = spark.read.schema(NEWEST_SCHEMA).parquet(newest_path)
     for facet in facets:
-        write_facet(ingest.facet_from_newest(newest, facet), root, facet)
+        table = ingest.facet_from_newest(newest, facet)
+        write_facet(table if payload else table.select(*S.FACET_KEYS[facet], "fetched_at", "error"), root, facet)
     return read_facets(spark, root, facets)

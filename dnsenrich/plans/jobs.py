@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from dnsenrich import schemas as S
@@ -19,10 +19,11 @@ from dnsenrich.operators import enrich as E
 from dnsenrich.operators import ingest
 from dnsenrich.operators import lookup as L
 from dnsenrich.operators import report as R
-from dnsenrich.plans.facets import store_facet, store_facets_from_raw
+from dnsenrich.plans.facets import responses_for, store_facet, store_facets_from_raw
 from dnsenrich.session import scratch_dir, stored
 from dnsenrich.sources import tsv
 from dnsenrich.sources.domain_list import read_domain_lists, scan_domain_list
+from dnsenrich.sources.selection import read_selection
 from dnsenrich.sources.tables import read_table
 
 EXAMPLE_SELECTION = ("Status", "RIPScore", "ThreatType")
@@ -41,17 +42,35 @@ def _ip_requests(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _facet(spark: SparkSession, base: str, facet: str) -> DataFrame:
-    """One facet table, written in a folder of its own and read back."""
+    """One whole facet table, written in a folder of its own and read back."""
     return store_facet(_raw(spark, base), scratch_dir(spark, "facets"), facet)
 
 
-def _facets(spark: SparkSession, base: str, facets: Sequence[str]) -> dict[str, DataFrame]:
-    """Several facet tables, written from one pass over the raw responses and read back."""
-    return store_facets_from_raw(spark, _raw(spark, base), scratch_dir(spark, "facets"), facets)
+def _answers(spark: SparkSession, base: str, requests: DataFrame, facet: str, rr_types: Sequence[str] = ("A",)) -> DataFrame:
+    """The rows of one facet table that ``requests`` ask for, written and read back."""
+    wanted = responses_for(_raw(spark, base), requests.select(S.FACET_KEYS[facet][0]), rr_types)
+    return store_facet(wanted, scratch_dir(spark, "facets"), facet)
+
+
+def _facets(spark: SparkSession, base: str, requests: DataFrame, facets: Sequence[str], **options) -> dict[str, DataFrame]:
+    """The rows of several facet tables that ``requests`` ask for, written from one pass over the raw responses and read back."""
+    wanted = responses_for(_raw(spark, base), requests.select(S.FACET_KEYS[facets[0]][0]), ("A",)) if facets else _raw(spark, base)
+    return store_facets_from_raw(spark, wanted, scratch_dir(spark, "facets"), facets, **options)
 
 
 def _kept(judged: DataFrame, out_dir: str, *reject_columns: str) -> DataFrame:
-    """The kept requests; the rejected ones are written to the table ``out_dir/rejects``, once per failing facet."""
+    """The kept requests.
+
+    Judged requests are stored once, under ``out_dir``.  The rejected ones become the table ``rejects``, one row per failing facet, and
+    the numbers of requests read, written and rejected, observed while storing, the table ``counts``.
+    """
+    counts, path = Observation(), os.path.join(out_dir, "judged")
+    stays = F.size("_rejects") == 0
+    judged.observe(counts, F.count(F.lit(1)).alias("lines_read"), F.count_if(stays).alias("rows_written"),
+                   F.count_if(~stays).alias("rows_rejected")).write.mode("overwrite").parquet(path)
+    spark = judged.sparkSession
+    spark.createDataFrame([counts.get], "lines_read long, rows_written long, rows_rejected long").write.mode("overwrite").parquet(os.path.join(out_dir, "counts"))
+    judged = spark.read.schema(judged.schema).parquet(path)
     E.rejects(judged, *reject_columns).write.mode("overwrite").parquet(os.path.join(out_dir, "rejects"))
     return E.kept(judged)
 
@@ -93,7 +112,7 @@ def quarantine_responses_job(spark: SparkSession, base: str) -> DataFrame:
 def _lookup(facet: str):
     def job(spark: SparkSession, base: str) -> DataFrame:
         requests = _ip_requests(spark, base) if facet in S.IP_FACETS else _domain_requests(spark, base)
-        return L.lookup(requests, _facet(spark, base, facet), facet)
+        return L.lookup(requests, _answers(spark, base, requests, facet), facet)
     job.__name__ = f"lookup_{facet}_job"
     job.__doc__ = f"Each request with its {facet} facet row, or the reason the lookup failed."
     return job
@@ -103,7 +122,7 @@ def _lookup_history(facet: str):
     def job(spark: SparkSession, base: str, rr_type: str = "A") -> DataFrame:
         L.check_record_type(rr_type)
         requests = _ip_requests(spark, base) if facet in S.IP_FACETS else _domain_requests(spark, base)
-        return L.lookup(requests, _facet(spark, base, facet), facet, rr_type)
+        return L.lookup(requests, _answers(spark, base, requests, facet, [rr_type]), facet, rr_type)
     job.__name__ = f"lookup_{facet}_job"
     job.__doc__ = f"Each request with its {facet} facet row of one record type, or the reason the lookup failed."
     return job
@@ -122,12 +141,14 @@ def lookup_domain_history_types_job(spark: SparkSession, base: str, rr_types: Se
     """Each request with the domain's history of several record types, one row per type."""
     for rr_type in rr_types:
         L.check_record_type(rr_type)
-    return L.lookup_history_types(_domain_requests(spark, base), _facet(spark, base, "domain_history"), rr_types)
+    requests = _domain_requests(spark, base)
+    return L.lookup_history_types(requests, _answers(spark, base, requests, "domain_history", rr_types), rr_types)
 
 
 def lookup_ip_malicious_job(spark: SparkSession, base: str) -> DataFrame:
     """Each IP request with the names of known malicious domains on it, in order."""
-    return L.lookup_ip_malicious(_ip_requests(spark, base), _facet(spark, base, "ip_malicious"))
+    requests = _ip_requests(spark, base)
+    return L.lookup_ip_malicious(requests, _answers(spark, base, requests, "ip_malicious"))
 
 
 def label_categories_job(spark: SparkSession, base: str) -> DataFrame:
@@ -141,7 +162,7 @@ def label_categories_job(spark: SparkSession, base: str) -> DataFrame:
 def enrich_domains_job(spark: SparkSession, base: str) -> DataFrame:
     """Every kept domain request with all six domain facets in one typed row; the others go to a rejects table."""
     requests = _domain_requests(spark, base).drop("batch_id")
-    return _kept(E.judge_domains(requests, _facets(spark, base, S.DOMAIN_FACETS)), scratch_dir(spark, "enrich_domains"))
+    return _kept(E.judge_domains(requests, _facets(spark, base, requests, S.DOMAIN_FACETS)), scratch_dir(spark, "enrich_domains"))
 
 
 def enrich_domain_lists(spark: SparkSession, lists: str, raw: DataFrame, out_dir: str) -> DataFrame:
@@ -149,24 +170,28 @@ def enrich_domain_lists(spark: SparkSession, lists: str, raw: DataFrame, out_dir
 
     Facet tables and the table of rejected lines (list, domain, facet, error) are written under ``out_dir``.
     """
-    facets = store_facets_from_raw(spark, raw, os.path.join(out_dir, "facets"), S.DOMAIN_FACETS)
-    return _kept(E.judge_domains(read_domain_lists(spark, lists), facets), out_dir, "batch_id", "domain")
+    requests = read_domain_lists(spark, lists)
+    wanted = responses_for(raw, requests.select("domain"), ("A",))
+    facets = store_facets_from_raw(spark, wanted, os.path.join(out_dir, "facets"), S.DOMAIN_FACETS)
+    return _kept(E.judge_domains(requests, facets), out_dir, "batch_id", "domain")
 
 
 def drop_failed_domains_job(spark: SparkSession, base: str) -> DataFrame:
     """Requests the full enrichment drops, once per failing facet, with the reason."""
-    return E.drop_failed_domains(_domain_requests(spark, base).drop("batch_id"), _facets(spark, base, S.DOMAIN_FACETS))
+    requests = _domain_requests(spark, base).drop("batch_id")
+    return E.drop_failed_domains(requests, _facets(spark, base, requests, S.DOMAIN_FACETS, payload=False))
 
 
 def enrichment_counts_job(spark: SparkSession, base: str) -> DataFrame:
     """Per submitted list: lines read, rows written, rows rejected, rejects per facet."""
-    return E.enrichment_counts(_domain_requests(spark, base), _facets(spark, base, S.DOMAIN_FACETS))
+    requests = _domain_requests(spark, base)
+    return E.enrichment_counts(requests, _facets(spark, base, requests, S.DOMAIN_FACETS, payload=False))
 
 
 def enrich_ips_job(spark: SparkSession, base: str) -> DataFrame:
     """Every kept IP request with the names seen on it and the known malicious names; the others go to a rejects table."""
     requests = _ip_requests(spark, base).drop("batch_id")
-    return _kept(E.judge_ips(requests, _facets(spark, base, S.IP_FACETS)), scratch_dir(spark, "enrich_ips"), "request_id", "ip")
+    return _kept(E.judge_ips(requests, _facets(spark, base, requests, S.IP_FACETS)), scratch_dir(spark, "enrich_ips"), "request_id", "ip")
 
 
 # ------------------------------------------------------------------ text projections
@@ -215,7 +240,8 @@ def select_fields_job(spark: SparkSession, base: str, selection=("DGAScore", "Se
 def _judged_report(spark: SparkSession, base: str, selection: Iterable[str], category_labels: DataFrame | None = None):
     selection = list(selection)
     needed = R.needed_facets(R.select_fields(selection), labels=category_labels is not None)
-    return R.judged_report(_domain_requests(spark, base), _facets(spark, base, needed), selection, category_labels)
+    requests = _domain_requests(spark, base)
+    return R.judged_report(requests, _facets(spark, base, requests, needed), selection, category_labels)
 
 
 def write_report(spark: SparkSession, base: str, selection: Iterable[str], out_dir: str,
@@ -227,6 +253,12 @@ def write_report(spark: SparkSession, base: str, selection: Iterable[str], out_d
     return rows
 
 
+def report_by_selection_file(spark: SparkSession, base: str, selection_path: str, out_dir: str) -> DataFrame:
+    """The report that a TOML selection file asks for, written as TSV with a rejects table."""
+    names, labels = R.flat_selection(read_selection(spark, selection_path))
+    return write_report(spark, base, names, out_dir, read_table(spark, base, "category_labels") if labels else None)
+
+
 def report_status_rip_threat_job(spark: SparkSession, base: str) -> DataFrame:
     """The example report: status, RIP score and threat type, written as TSV with a rejects table."""
     return write_report(spark, base, EXAMPLE_SELECTION, scratch_dir(spark, "report_status_rip_threat"))
@@ -252,14 +284,14 @@ def report_labelled_categories_job(spark: SparkSession, base: str) -> DataFrame:
 def report_each_list_job(spark: SparkSession, base: str, out_dir: str | None = None) -> DataFrame:
     """One TSV report per submitted list, plus one rejects table for all lists.
 
-    Reports are written in parallel, partitioned by ``batch_id``; a list whose
-    rows were all dropped still gets a header-only report.
+    Rows are first gathered by list into pieces of even size: a short list has one file, a long one several.  A list whose rows were
+    all dropped still gets a header-only report.
     """
     out_dir = out_dir or scratch_dir(spark, "report_each_list")
     judged, fields = _judged_report(spark, base, EXAMPLE_SELECTION)
     rows = _kept(judged, out_dir).select("request_id", "batch_id", *R.report_columns(fields))
     reports = os.path.join(out_dir, "reports")
-    tsv.write_tsv(rows.drop("request_id"), reports, partition_by=["batch_id"])
-    empty = judged.groupBy("batch_id").agg(F.count_if(F.size("_rejects") == 0).alias("kept")).filter("kept = 0")
-    tsv.write_header_only(empty.select("batch_id"), reports, R.header(fields))
+    tsv.write_tsv(rows.drop("request_id").hint("rebalance", F.col("batch_id")), reports, partition_by=["batch_id"])
+    empty = _domain_requests(spark, base).select("batch_id").distinct().join(rows.select("batch_id").distinct(), "batch_id", "left_anti")
+    tsv.write_header_only(empty, reports, R.header(fields))
     return rows

@@ -6,9 +6,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from dnsenrich import schemas as S
 from dnsenrich.operators import ingest
 from dnsenrich.operators import report as R
-from dnsenrich.plans import jobs
+from dnsenrich.plans import facets, jobs
+from dnsenrich.sources.tsv import read_tsv
 from tests.small_tables import at, folder, frame, response, verdict
 
 
@@ -48,6 +50,7 @@ def test_each_list_has_a_report(spark, base):
     out = folder(spark)
     rows = jobs.report_each_list_job(spark, base, out).collect()
     assert sorted((r.request_id, r.batch_id) for r in rows) == [(1, 7), (2, 7)]
+    assert len(glob.glob(os.path.join(out, "reports", "batch_id=7", "part-*"))) == 1
     files = glob.glob(os.path.join(out, "reports", "batch_id=8", "part-*"))
     assert [open(f).read() for f in files] == ["Domain\tStatus\tRIPScore\tThreatType\n"]
     rejects = spark.read.parquet(os.path.join(out, "rejects")).collect()
@@ -105,6 +108,70 @@ def test_nested_selection():
     assert labels and R.header(R.select_fields(names)) == ["Domain", "Status", "RelatedDomains", "RR Periods", "Age"]
 
 
+DOCUMENTED = """
+APIKey = "xxxxxxxx-xxxx-xxxx-xxxx-xxxxxxxxxxxx"
+Status = true
+
+[Cooccurrences]
+  Domain = true
+  Score = true
+
+[Security]
+  RIPScore = true
+  ThreatType = true
+"""
+
+
+def test_selection_file(spark, base):
+    """The key in the file is made up."""
+    out = folder(spark)
+    path = os.path.join(out, "selection.toml")
+    with open(path, "w") as f:
+        f.write(DOCUMENTED)
+    rows = jobs.report_by_selection_file(spark, base, path, out)
+    assert rows.columns == ["request_id", "Domain", "Status", "Cooccurrences", "RIPScore", "ThreatType"]
+    written = read_tsv(spark, os.path.join(out, "report"))
+    assert sorted(map(tuple, written.collect())) == sorted(tuple(r)[1:] for r in rows.collect()) == [("good.test", "1", "a.test:0.75, b.test:0.25", "0", "none")] * 2
+    assert [tuple(r) for r in spark.read.parquet(os.path.join(out, "counts")).collect()] == [(5, 2, 3)]
+    assert R.flat_selection({"apikey": "x", "STATUS": True}) == (["STATUS"], False)
+    for unknown in ({"Stat": True}, {"Stat": False}, {"Security": {"Score": False}}):
+        with pytest.raises(ValueError):
+            R.flat_selection(unknown)
+
+
+def test_only_requested_keys_are_decoded(spark, base):
+    """All lookups over one made-up request for a name and one for an address, with responses for many others."""
+    names = folder(
+        spark, lookup_requests=[(1, 1, "domain", "a.test", at(0)), (2, 1, "ip", "192.0.2.1", at(0))],
+        raw_responses=[row for d in ("a.test", *(f"other{k}.test" for k in range(20))) for row in (
+            verdict(d, 1, content_categories=["7"]), response("cooccurrences", d, {"pfs2": [["b.test", 1]]}), response("related", d, {"tb1": [["c.test", 4]]}),
+            response("security", d, {"rip_score": -1.5}), response("tags", d, [{"url": "u", "category": "c", "period": {"begin": "2024-01-01", "end": "Current"}}]),
+            response("domain_history", d, {"rrs_tf": [], "features": {"age": 3}}, rr_type="A"), response("domain_history", d, {"rrs_tf": []}, rr_type="NS"),
+            response("ip_history", "192.0.2.1" if d == "a.test" else d, {"rrs": [{"rr": "x.test"}], "features": {"rr_count": 1}}, rr_type="A"),
+            response("ip_malicious", "192.0.2.1" if d == "a.test" else d, [{"name": "evil.test", "id": 1}]))])
+    stored = []
+    write = facets.write_facet
+
+    def spy(df, root, facet):
+        write(df, root, facet)
+        stored.append(facets.read_facet(spark, root, facet).count())
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(facets, "write_facet", spy)
+        got = {name: [r.asDict(True) for r in getattr(jobs, f"lookup_{name}_job")(spark, names).collect()] for name in S.FACETS}
+        assert jobs.enrich_domains_job(spark, names).count() == 1
+    assert stored == [1] * (len(S.FACETS) + len(S.DOMAIN_FACETS))
+    assert all(len(rows) == 1 and rows[0]["error"] is None for rows in got.values())
+    assert got["categorization"][0] == {"request_id": 1, "domain": "a.test", "status": 1, "security_categories": None, "content_categories": ["7"], "error": None}
+    assert got["cooccurrences"][0]["cooccurrences"] == [{"domain": "b.test", "score": 1.0}]
+    assert got["related"][0]["related"] == [{"domain": "c.test", "score": 4}]
+    assert (got["security"][0]["rip_score"], got["security"][0]["attack"]) == (-1.5, None)
+    assert got["tags"][0]["tags"] == [{"url": "u", "category": "c", "period": {"begin": "2024-01-01", "end": "Current"}}]
+    assert (got["domain_history"][0]["periods"], got["domain_history"][0]["age"]) == ([], 3)
+    assert got["ip_history"][0]["rrs"][0]["rr"] == "x.test"
+    assert got["ip_malicious"][0]["names"] == ["evil.test"]
+
+
 def test_list_files(spark, base):
     lists = folder(spark)
     os.mkdir(os.path.join(lists, "batch_id=3"))
