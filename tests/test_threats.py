@@ -45,6 +45,59 @@ def test_changed_verdicts(spark):
     assert sorted(map(tuple, rows)) == [(2, 0, -1), (3, 0, -1), (4, 1, -1), (8, 0, -1)]
 
 
+def log(spark, rows):
+    """Rows of ``(client, domain, hours)``."""
+    return frame(spark, "dns_queries", [(at(h), client, "DE", domain, "A", at(h)) for client, domain, h in rows])
+
+
+def test_verdicts_at_query_time(spark):
+    raw = frame(spark, "raw_responses", [verdict("a.test", 0, 1), verdict("a.test", 1, 30), response("categorization", "a.test", "no", 40), verdict("b.test", -1, 99)])
+    asked = log(spark, [(1, "a.test", 0), (1, "A.test.", 1), (1, "A.test.", 1), (2, "a.test", 39.5), (2, "a.test", 41), (3, "b.test", 98), (3, "c.test", 1)])
+    rows = threats.verdicts_at_query_time(asked, raw)
+    assert rows.columns == [*asked.columns, "status", "fetched_at", "error"]
+    got = sorted(((r.client, r.domain, r.ts - r.fetched_at if r.fetched_at else None, r.status, r.error) for r in rows.collect()), key=str)
+    hours = lambda h: dt.timedelta(hours=h)
+    assert got == sorted([(1, "a.test", None, None, None), (1, "A.test.", hours(0), 0, None), (2, "a.test", hours(9.5), 1, None), (2, "a.test", hours(1), None, "undecodable"),
+                          (3, "b.test", None, None, None), (3, "c.test", None, None, None)], key=str)
+
+
+def test_tagged_visits(spark):
+    """Overlapping tags of one category count a query once; tags without valid dates cover nothing."""
+    tag = lambda category, begin, end: {"url": "u", "category": category, "period": {"begin": begin, "end": end}}
+    tags = _facet(spark, "tags", [response("tags", "a.test", [tag("x", "2024-05-01", "2024-05-02"), tag("x", "2024-05-02", "2024-05-02"), tag(None, "2024-05-03", "Current"),
+                                                             tag("y", "2024-5-1", "Current"), tag("y", "2024-05-01", "2024-02-31"), tag("y", None, "Current")])])
+    asked = log(spark, [(1, "A.test", 1), (1, "a.test", 25), (1, "a.test", 25), (1, "a.test", 47.9), (1, "a.test", 48), (2, "a.test", 500), (2, "b.test", 1), (2, "a.test", -1)])
+    rows = threats.find_tagged_visits(asked, tags).collect()
+    assert {(r.client, r.category): (r.domain, r.queries, r.last_asked - r.first_asked) for r in rows} == {
+        (1, "x"): ("a.test", 3, dt.timedelta(hours=46.9)), (1, None): ("a.test", 1, dt.timedelta(0)), (2, None): ("a.test", 1, dt.timedelta(0))}
+
+
+def test_traffic_by_category(spark):
+    labelled = spark.createDataFrame([("a.test", ["News", "Ads"], ["News"]), ("b.test", None, [])], "domain string, security_categories array<string>, content_categories array<string>")
+    asked = log(spark, [(1, "a.test", 1), (1, "A.TEST.", 1), (2, "a.test", 2), (2, "b.test", 2), (2, "c.test", 2), (2, "a.test", 25)])
+    rows = threats.report_traffic_by_category(asked, labelled).collect()
+    assert {(r.day.day, r.category): (r.queries, r.clients) for r in rows} == {(1, "News"): (3, 2), (1, "Ads"): (3, 2), (1, None): (2, 1), (2, "News"): (1, 1), (2, "Ads"): (1, 1)}
+
+
+def test_new_names(spark):
+    seen = frame(spark, "dns_observations", [(d, dt.date(2024, 5, day), "A", "IN", 1, "192.0.2.1") for d, day in (("old.test", 1), ("late.test", 2), ("www.part.test", 1))])
+    asked = log(spark, [(1, "old.test", 30), (1, "late.test", 30), (2, "LATE.test.", 29), (1, "new.part.test", 30), (1, "test", 30), (1, "new.test", 1)])
+    rows = threats.find_new_names(asked, seen, spark.createDataFrame([("test",)], "suffix string")).collect()
+    assert {r.name: (r.base_domain, r.base_is_new, r.queries, r.clients) for r in rows} == {
+        "late.test": ("late.test", True, 2, 2), "new.part.test": ("part.test", False, 1, 1), "test": (None, False, 1, 1), "new.test": ("new.test", True, 1, 1)}
+
+
+def test_campaigns(spark):
+    """Made-up domains: a, b and c are tied by addresses, d by co-occurring with c, e only by a private address, f by an innocent domain."""
+    names = [f"{x}.test" for x in "abcdef"]
+    known = _facet(spark, "categorization", [verdict(d, -1) for d in names] + [verdict("ok.test", 1)])
+    lists = _facet(spark, "cooccurrences", [response("cooccurrences", "c.test", {"pfs2": [["d.test", 1], ["ok.test", 1]]}), response("cooccurrences", "ok.test", {"pfs2": [["f.test", 1]]})])
+    records = [("a", "192.0.2.1"), ("b", "192.0.2.1"), ("b", "192.0.2.2"), ("c", "192.0.2.2"), ("e", "10.0.0.1"), ("a", "10.0.0.1"), ("f", "192.0.2.9"), ("ok", "192.0.2.9"), ("ok", "192.0.2.1")]
+    seen = frame(spark, "dns_observations", [(f"{d}.test", dt.date(2024, 5, 1), "A", "IN", 1, rr) for d, rr in records])
+    rows = threats.find_campaigns(known, lists, seen).collect()
+    assert {r.domain: (r.campaign, r.domains) for r in rows} == {d: ("a.test", 4) if d < "e" else (d, 1) for d in names}
+
+
 def test_pairs_of_a_busy_client(spark):
     """A bucket cut into many blocks gives the pairs that plain loops find."""
     draw = random.Random(5)
