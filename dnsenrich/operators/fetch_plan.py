@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,3 +51,8 @@ def refetch_candidates(raw: DataFrame) -> DataFrame:
                     F.col("r.error").alias("last_error"), "attempts_total"))
 
 
+def failed_lookups(raw: DataFrame, retry_on: Iterable[int]) -> DataFrame:
+    """``facet, key, rr_type, http_status`` of lookups whose newest response timed out or has a status in ``retry_on``."""
+    newest = F.max_by(F.struct("http_status"), F.struct("fetched_at", "body"))
+    grouped = raw.groupBy("facet", "key", "rr_type").agg(newest.alias("r")).select("facet", "key", "rr_type", "r.http_status")
+    return grouped.filter(F.col("http_status").isNull() | F.col("http_status").isin(*retry_on))

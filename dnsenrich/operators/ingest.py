@@ -277,3 +277,14 @@ def decode_bulk_categorization(bodies: DataFrame) -> DataFrame:
     others = [c for c in bodies.columns if c != "body"]
     members = bodies.select(*others, F.explode(F.from_json("body", BULK_BODY)).alias("domain", "answer"))
     return members.select(*others, "domain", "answer.*")
+
+
+def categorizations_from_bulk(responses: DataFrame) -> DataFrame:
+    """``domain, status, security_categories, content_categories, error`` for every domain that bulk ``responses`` asked for.
+
+    A domain that its answer leaves out has the error ``not_found``, and all domains of a failed request have that request's error.
+    """
+    asked = responses.select("error", F.from_json("body", BULK_BODY).alias("answers"), F.explode("domains").alias("domain"))
+    answer = F.try_element_at("answers", F.col("domain"))
+    missing = F.when(F.col("answers").isNull(), "undecodable").when(~F.map_contains_key("answers", F.col("domain")), "not_found")
+    return asked.select("domain", answer.alias("answer"), F.coalesce("error", missing).alias("error")).select("domain", "answer.*", "error")
