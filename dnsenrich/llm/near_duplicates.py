@@ -8,8 +8,12 @@
    be at or above the threshold are tied together, and what hangs together is a *family*.
 4. Within a family all pairs are verified on their full shingle sets, by products of 0/1 matrices.
 
-No step emits pairs: bands and families give each member one tie to the smallest member it hangs together with.  Large bands and
-families are cut into blocks, and each pair of blocks is compared by itself, so that no task holds more than two blocks.
+No step emits pairs: bands and families give each member one tie to the smallest member it hangs together with.  The members of a band of
+more than ``BLOCK`` are tied without a look at their signatures.
+
+A family of more than ``BLOCK`` members is cut into blocks.  Each block is first verified together with a few members that all blocks of
+the family get.  Most members then hang together already, and two of them need no comparison.  Only the others are compared with all
+blocks, one pair of blocks at a time.  No task holds more than two blocks, and a family of near copies costs about as much as its size.
 
 The number of bands follows from the threshold: a pair at the threshold shares none with a chance under ``MISS``.
 
@@ -27,15 +31,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dnsenrich.llm.components import connected_components
+from dnsenrich.llm.block_pairs import BLOCK
 from dnsenrich.llm.tables import free_name, small_side, stored
 from dnsenrich.llm.word_hashes import hash_shingles, hash_words, mix, text_slices
+from dnsenrich.operators.components import connected_components
 
 CIRCLE = 1 << 20
 ROWS_A_BAND = 7
 MISS = 1e-5
-#: Members of a block.
-BLOCK = 1024
+#: Members of a large family that are verified against all others.
+COMMON = 64
 
 
 def band_count(similarity: float) -> int:
@@ -124,7 +129,7 @@ def _by_sketch(similarity: float) -> Callable[[Iterator[pa.RecordBatch]], Iterat
     """Tie classes of a band whose sizes allow the similarity and whose signatures agree enough for it, by six deviations."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, group in _groups(batches, ["band", "i", "j"]):
+        for _, group in _groups(batches, ["band"]):
             if group.num_rows < 2:
                 continue
             sketches = np.stack([np.frombuffer(x, np.uint8) for x in group.column("sketch").to_pylist()])
@@ -166,12 +171,34 @@ def _by_sets(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
     return compare
 
 
-def _in_blocks(df: DataFrame, size: str) -> DataFrame:
-    """Send each row to every pair of blocks that its own block is in; ``size`` is the number of rows of its group."""
-    blocks = F.ceil(F.col(size) / F.lit(BLOCK)).cast("int")
-    dealt = df.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
-    spread = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    return spread.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("blocks", "own", "other", size)
+def _verified(sets: DataFrame, percent: int) -> DataFrame:
+    """Ties ``a, b`` between sets that meet in a group ``family, i, j``."""
+    keys = ["family", "i", "j"]
+    return sets.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_by_sets(percent), "a long, b long")
+
+
+def _large_family_ties(sets: DataFrame, percent: int) -> DataFrame:
+    """Ties within families of more than ``BLOCK`` members; ``sets`` is a stored table."""
+    order = F.xxhash64("set_key", F.lit(3))
+    blocks = F.ceil(F.col("size") / F.lit(BLOCK)).cast("int")
+    blocked = sets.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
+    share = F.lit(float(COMMON)) / F.col("size")
+    common = blocked.where(F.pmod(order, F.lit(1 << 30)) < share * (1 << 30)).withColumn("i", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("i != own")
+    columns = ["set_key", "shingles", "family", "i", "j"]
+    first = blocked.withColumn("i", F.col("own")).unionByName(common).withColumn("j", F.col("i")).select(columns)
+    ties = stored(_verified(first, percent), "first-ties")
+
+    joined = stored(connected_components(ties).withColumnRenamed("node", "set_key"), "joined")
+    parts = blocked.select("set_key", "family").join(joined, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
+    sizes = parts.groupBy("family", "component").agg(F.count("*").alias("members"))
+    main = stored(sizes.groupBy("family").agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.sum("members").alias("all"), F.max("members").alias("joined")), "main-parts")
+    rest = main.select("family", "main", F.ceil((F.col("all") - F.col("joined")) / F.lit(BLOCK)).cast("int").alias("rest_blocks")).where("rest_blocks > 0")
+    open_ = stored(parts.join(rest, "family").select("set_key", "rest_blocks", (F.col("component") != F.col("main")).alias("apart")), "unjoined")
+    again = blocked.join(open_, "set_key").withColumn("other", F.pmod(F.xxhash64("set_key", F.lit(1)), F.col("rest_blocks")).cast("int"))
+    # A group i, j holds block i of all members and block j of those apart from the main part.
+    everyone = again.withColumn("i", F.col("own")).withColumn("j", F.explode(F.sequence(F.lit(0), F.col("rest_blocks") - 1)))
+    apart = again.where("apart").withColumn("j", F.col("other")).withColumn("i", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("i != own")
+    return ties.unionAll(_verified(everyone.select(columns).unionAll(apart.select(columns)), percent))
 
 
 def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
@@ -187,17 +214,20 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     classes = stored(signed.where("n_shingles > 0").dropDuplicates(["set_key"]), "classes")
 
     banded = classes.select("set_key", F.explode("bands").alias("band"))
-    shared = banded.groupBy("band").agg(F.count("*").alias("size")).where("size > 1")
-    members = banded.join(shared, "band").join(classes.select("set_key", "n_shingles", "sketch"), "set_key")
-    dealt = _in_blocks(members, "size").repartition("band", "i", "j").sortWithinPartitions("band", "i", "j")
-    families = connected_components(dealt.mapInArrow(_by_sketch(similarity), "a long, b long")).withColumnRenamed("node", "set_key").withColumnRenamed("component", "family")
+    shared = stored(banded.groupBy("band").agg(F.count("*").alias("size"), F.min("set_key").alias("first")).where("size > 1"), "shared-bands")
+    large = banded.join(shared.where(F.col("size") > BLOCK), "band").select(F.col("set_key").alias("a"), F.col("first").alias("b"))
+    members = banded.join(shared.where(F.col("size") <= BLOCK), "band").join(classes.select("set_key", "n_shingles", "sketch"), "set_key")
+    small = members.repartition("band").sortWithinPartitions("band").mapInArrow(_by_sketch(similarity), "a long, b long")
+    families = connected_components(small.unionAll(large)).withColumnRenamed("node", "set_key").withColumnRenamed("component", "family")
 
     sizes = families.groupBy("family").agg(F.count("*").alias("size"))
     wanted = stored(families.join(sizes, "family").join(classes.select("set_key", "doc_key"), "set_key"), "families")
     texts = rows.select("doc_key", "text").join(small_side(wanted), "doc_key")
-    sets = texts.mapInArrow(_shingler(words), "set_key long, family long, size long, shingles binary")
-    dealt = _in_blocks(sets, "size").repartition("family", "i", "j").sortWithinPartitions("family", "i", "j")
-    linked = connected_components(dealt.mapInArrow(_by_sets(percent), "a long, b long")).withColumnRenamed("node", "set_key")
+    sets = stored(texts.mapInArrow(_shingler(words), "set_key long, family long, size long, shingles binary"), "shingle-sets")
+    ties = _verified(sets.where(F.col("size") <= BLOCK).withColumn("i", F.lit(0)).withColumn("j", F.lit(0)), percent)
+    if not wanted.where(F.col("size") > BLOCK).isEmpty():
+        ties = ties.unionAll(_large_family_ties(sets.where(F.col("size") > BLOCK), percent))
+    linked = connected_components(ties).withColumnRenamed("node", "set_key")
     out = signed.select("doc_id", "doc_key", "n_shingles", "set_key").join(linked, "set_key", "left")
     component = F.when(F.col("n_shingles") > 0, F.coalesce("component", "set_key"))
     return out.select("doc_id", "doc_key", "n_shingles", component.alias("component"))

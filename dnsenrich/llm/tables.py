@@ -45,12 +45,14 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def small_side(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
-    """``df`` with a broadcast hint if a count proves it small; beyond that, joins with it shuffle.
+def small_side(df: DataFrame, max_rows: int = 200_000, max_bytes: int = 32 << 20) -> DataFrame:
+    """``df`` with a broadcast hint if its rows and their bytes, as text, prove it small; beyond that, joins with it shuffle.
 
-    ``df`` should be a stored table of short rows, so that the count is cheap.
+    ``df`` should be a stored table, since it is read to measure it.
     """
-    return F.broadcast(df) if df.count() <= max_rows else df
+    if df.count() > max_rows or (df.agg(F.sum(F.length(F.to_json(F.struct("*"))))).first()[0] or 0) > max_bytes:
+        return df
+    return F.broadcast(df)
 
 
 def free_name(df: DataFrame, wanted: str) -> str:

@@ -70,6 +70,28 @@ def test_near_duplicates(docs, rows):
     assert sorted(r["doc_id"] for r in left.collect()) == sorted(i for i, (n, c) in expected.items() if i == c)
 
 
+def test_near_duplicates_in_a_large_family(spark, monkeypatch):
+    """Made-up texts that each change a few words of one text: with blocks of 8, most join at once and the rest is found after."""
+    ship_package(spark)
+    rng = random.Random(6)
+    base = [f"w{k}" for k in range(120)]
+    made = []
+    for i in range(90):
+        words = list(base)
+        for k in rng.sample(range(120), rng.choice([1, 2, 3, 4, 5, 6])):
+            words[k] = f"x{rng.randrange(10**6)}"
+        made.append((i, " ".join(words)))
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    monkeypatch.setattr(near_duplicates, "COMMON", 4)
+    compared = []
+    verify = near_duplicates._verified
+    monkeypatch.setattr(near_duplicates, "_verified", lambda sets, percent: compared.append(sets.count()) or verify(sets, percent))
+    got = by_id(near_duplicates.component_ids(near_duplicates.link_near_duplicates(spark.createDataFrame(made, "doc_id long, text string"), 3, 85)))
+    expected = plain.near_duplicates(made)
+    assert {i: (r["n_shingles"], r["component_id"]) for i, r in got.items()} == expected
+    assert len({c for _, c in expected.values()}) > 5 and len(compared) == 3
+
+
 def test_repeated_passages(docs, rows):
     got = by_id(repeated_passages.remove_repeats(docs))
     assert {i: (r["n_bytes"], r["n_removed"], r["n_spans"], hashlib.sha256(r["kept"]).hexdigest()) for i, r in got.items()} == plain.repeated_bytes(rows)
@@ -172,6 +194,19 @@ def test_sharding(docs, rows):
     assert kd_sharding.add_shards(docs, shards=3).columns == [*docs.columns, "shard_"]
 
 
+def test_many_shards_are_cut_inside_districts(spark, monkeypatch):
+    """Made-up texts of near equal length, four districts and 13 shards; rows of ``docs`` go to the same shards as their sizes did."""
+    ship_package(spark)
+    made = spark.range(2600).selectExpr("id doc_id", "repeat('x', cast(20 + pmod(id, 7) as int)) text", "concat('s', pmod(id, 3)) source", "'en' lang")
+    monkeypatch.setattr(kd_sharding, "DISTRICTS", 4)
+    placed = {r["doc_id"]: r["shard"] for r in kd_sharding.shard_documents(made, shards=13).collect()}
+    sizes = {}
+    for i, shard in placed.items():
+        sizes[shard] = sizes.get(shard, 0) + 21 + i % 7
+    assert sorted(sizes) == list(range(13)) and max(sizes.values()) < 1.05 * min(sizes.values())
+    assert {r["doc_id"]: r["shard"] for r in kd_sharding.add_shards(made, shards=13).collect()} == placed
+
+
 def test_token_counts_and_cache(docs, rows, tmp_path):
     import sentencepiece
 
