@@ -147,11 +147,12 @@ def test_whole_repeats_are_found_by_merging(spark, monkeypatch):
 
 def test_merged_transforms_find_all_repeats():
     rng = random.Random(3)
-    for shards in (1, 2, 3):
-        texts = [bytes(rng.choice(b"ab") for _ in range(rng.randint(16, 60))) for _ in range(12)]
-        seen = [t[k:k + 16] for t in texts for k in range(len(t) - 15)]
-        expected = [(i, k) for i, t in enumerate(texts) for k in range(len(t) - 15) if seen.count(t[k:k + 16]) > 1]
-        assert list(map(tuple, repeated_strings(texts, 16, shards).tolist())) == expected
+    for shards, n in ((1, 16), (2, 16), (3, 16), (2, 40)):
+        texts = [bytes(rng.choice(b"ab") for _ in range(rng.randint(n, n + 44))) for _ in range(12)]
+        texts += [texts[0][1:] + b"a", texts[1] + b"b"]
+        seen = [t[k:k + n] for t in texts for k in range(len(t) - n + 1)]
+        expected = [(i, k) for i, t in enumerate(texts) for k in range(len(t) - n + 1) if seen.count(t[k:k + n]) > 1]
+        assert list(map(tuple, repeated_strings(texts, n, shards).tolist())) == expected
 
 
 def test_phrases(spark, docs, rows):
