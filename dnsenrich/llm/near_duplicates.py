@@ -172,32 +172,32 @@ def _by_sets(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 
 def _verified(sets: DataFrame, percent: int) -> DataFrame:
-    """Ties ``a, b`` between sets that meet in a group ``family, i, j``."""
+    """Ties ``a, b`` between sets that meet in a group ``family, i, j``; ``b`` is the first set by ``rank`` that ``a`` hangs together with."""
     keys = ["family", "i", "j"]
-    return sets.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_by_sets(percent), "a long, b long")
+    return sets.repartition(*keys).sortWithinPartitions(*keys, "rank").mapInArrow(_by_sets(percent), "a long, b long")
 
 
 def _large_family_ties(sets: DataFrame, percent: int) -> DataFrame:
     """Ties within families of more than ``BLOCK`` members; ``sets`` is a stored table."""
-    order = F.xxhash64("set_key", F.lit(3))
+    columns, ranks = ["set_key", "shingles", "rank", "family", "i", "j"], 1 << 30
     blocks = F.ceil(F.col("size") / F.lit(BLOCK)).cast("int")
     blocked = sets.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("set_key"), F.col("blocks")).cast("int"))
-    share = F.lit(float(COMMON)) / F.col("size")
-    common = blocked.where(F.pmod(order, F.lit(1 << 30)) < share * (1 << 30)).withColumn("i", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("i != own")
-    columns = ["set_key", "shingles", "family", "i", "j"]
+    every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    # The members that all blocks get have the lowest ranks, so in each block the others are tied to the same one of them.
+    common = blocked.where(F.col("rank") < F.lit(float(COMMON * ranks)) / F.col("size")).withColumn("i", every_block).where("i != own")
     first = blocked.withColumn("i", F.col("own")).unionByName(common).withColumn("j", F.col("i")).select(columns)
     ties = stored(_verified(first, percent), "first-ties")
 
-    joined = stored(connected_components(ties).withColumnRenamed("node", "set_key"), "joined")
-    parts = blocked.select("set_key", "family").join(joined, "set_key", "left").withColumn("component", F.coalesce("component", "set_key"))
-    sizes = parts.groupBy("family", "component").agg(F.count("*").alias("members"))
-    main = stored(sizes.groupBy("family").agg(F.max_by("component", F.struct("members", "component")).alias("main"), F.sum("members").alias("all"), F.max("members").alias("joined")), "main-parts")
-    rest = main.select("family", "main", F.ceil((F.col("all") - F.col("joined")) / F.lit(BLOCK)).cast("int").alias("rest_blocks")).where("rest_blocks > 0")
-    open_ = stored(parts.join(rest, "family").select("set_key", "rest_blocks", (F.col("component") != F.col("main")).alias("apart")), "unjoined")
+    tied = ties.groupBy(F.col("a").alias("set_key")).agg(F.min("b").alias("to"))
+    parts = stored(blocked.select("set_key", "family").join(tied, "set_key", "left").withColumn("to", F.coalesce("to", "set_key")), "first-parts")
+    sizes = parts.groupBy("family", "to").agg(F.count("*").alias("members"))
+    main = sizes.groupBy("family").agg(F.max_by("to", F.struct("members", "to")).alias("main"), F.sum("members").alias("all"), F.max("members").alias("joined"))
+    rest = stored(main.select("family", "main", F.ceil((F.col("all") - F.col("joined")) / F.lit(BLOCK)).cast("int").alias("rest_blocks")).where("rest_blocks > 0"), "unjoined")
+    open_ = parts.join(rest, "family").select("set_key", "rest_blocks", (F.col("to") != F.col("main")).alias("apart"))
     again = blocked.join(open_, "set_key").withColumn("other", F.pmod(F.xxhash64("set_key", F.lit(1)), F.col("rest_blocks")).cast("int"))
     # A group i, j holds block i of all members and block j of those apart from the main part.
     everyone = again.withColumn("i", F.col("own")).withColumn("j", F.explode(F.sequence(F.lit(0), F.col("rest_blocks") - 1)))
-    apart = again.where("apart").withColumn("j", F.col("other")).withColumn("i", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).where("i != own")
+    apart = again.where("apart").withColumn("j", F.col("other")).withColumn("i", every_block).where("i != own")
     return ties.unionAll(_verified(everyone.select(columns).unionAll(apart.select(columns)), percent))
 
 
@@ -224,6 +224,7 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) ->
     wanted = stored(families.join(sizes, "family").join(classes.select("set_key", "doc_key"), "set_key"), "families")
     texts = rows.select("doc_key", "text").join(small_side(wanted), "doc_key")
     sets = stored(texts.mapInArrow(_shingler(words), "set_key long, family long, size long, shingles binary"), "shingle-sets")
+    sets = sets.withColumn("rank", F.pmod(F.xxhash64("set_key", F.lit(3)), F.lit(1 << 30)))
     ties = _verified(sets.where(F.col("size") <= BLOCK).withColumn("i", F.lit(0)).withColumn("j", F.lit(0)), percent)
     if not wanted.where(F.col("size") > BLOCK).isEmpty():
         ties = ties.unionAll(_large_family_ties(sets.where(F.col("size") > BLOCK), percent))

@@ -245,5 +245,5 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     runs = members.select("doc_key", "stretch", "first").join(merged, "stretch")
     runs = runs.groupBy("doc_key").agg(F.collect_set(F.struct((F.col("first") + F.col("low")).alias("low"), (F.col("first") + F.col("high")).alias("high"))).alias("runs"))
     remove = F.arrow_udf(_remover(length), "kept binary, n_removed long, n_spans long")
-    told = rows.join(small_side(stored(runs, "repeats")), "doc_key", "left").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), remove("text", "runs").alias("r"))
+    told = rows.join(stored(runs, "repeats"), "doc_key", "left").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), remove("text", "runs").alias("r"))
     return told.select("doc_id", "n_bytes", "r.n_removed", "r.n_spans", "r.kept")
