@@ -320,6 +320,10 @@ def follow_counts_between(first: DataFrame, later: DataFrame, within_seconds: in
         "client", "bucket", F.ceil(F.log2(F.col("points") / F.lit(block))).cast("int").alias("halvings"),
         F.ceil(F.col("points") / F.lit(PAIR_PIECE)).cast("int").alias("pieces")), "busy-buckets")
 
+    if busy.isEmpty():
+        pairs = a.withColumnRenamed("at", "t").join(b, ["client", "bucket"]).filter(F.expr("a != b and if(side = 0, t < at, t >= at)"))
+        return pairs.groupBy(F.col("a").alias("domain"), F.col("b").alias("related")).agg(F.sum(F.col("na") * F.col("nb")).alias("score"))
+
     def sliced(rows: DataFrame) -> DataFrame:
         return (rows.join(busy, ["client", "bucket"], "left").withColumn("halvings", F.coalesce("halvings", F.lit(0)))
                 .withColumn("pieces", F.coalesce("pieces", F.lit(1))).withColumn("slice", F.expr(f"shiftleft(at, halvings) div {width}")))
