@@ -50,12 +50,11 @@ def changed_keys(before: DataFrame, after: DataFrame) -> DataFrame:
     return a.join(b, cond[0] & cond[1] & cond[2] & cond[3] & cond[4], "left_anti").select("facet", "key", "rr_type")
 
 
-def affected_requests(requests: DataFrame, changed: DataFrame) -> DataFrame:
-    """Domain requests whose key had a domain facet (record type A for history) change."""
+def changed_domains(changed: DataFrame) -> DataFrame:
+    """The distinct domains that ``changed`` rows have a domain facet for (record type A for history)."""
     relevant = changed.filter(F.col("facet").isin(*S.DOMAIN_FACETS)
                               & ((F.col("facet") != "domain_history") | (F.col("rr_type") == "A")))
-    keys = relevant.select(F.col("key").alias("domain")).distinct()
-    return requests.join(keys, "domain", "left_semi")
+    return relevant.select(F.col("key").alias("domain")).distinct()
 
 
 def enrichment_rows(requests: DataFrame, facets: Mapping[str, DataFrame]) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 from dnsenrich import schemas as S
 from dnsenrich.operators import upsert as U
 from dnsenrich.plans.delta_state import FacetTables, NewestState
-from dnsenrich.plans.store import LedgerTable, SnapshotTable, utc_day
+from dnsenrich.plans.store import BucketTable, LedgerTable, utc_day
 from dnsenrich.session import scratch_dir
 from dnsenrich.sources.domain_list import scan_domain_list
 from dnsenrich.sources.tables import read_table
@@ -75,16 +75,14 @@ def merge_days(spark: SparkSession, raw: DataFrame, root: str, on_merge=None) ->
 
 
 def upsert_facet_tables(spark: SparkSession, base: str, root: str) -> DataFrame:
-    """Merge each day's responses into stored state and facet tables; summarise the final state.
+    """Merge each day's responses into stored state, then what changed into the facet tables; summarise the final state.
 
-    The facet tables are under ``root/facets``; read them with :class:`FacetTables`.
+    The facet tables are under ``root/facets``; read them with :class:`FacetTables`.  They are brought up to date once per run, however
+    many days it merges.  After a stop in between, the next run includes what the last one had left.
     """
-    facets = FacetTables(spark, os.path.join(root, "facets"))
-
-    def refresh(number: int, rows: DataFrame, after: DataFrame) -> None:
-        facets.merge(rows, after, number)
-
-    return U.state_summary(merge_days(spark, read_table(spark, base, "raw_responses"), root, on_merge=refresh).read())
+    state = merge_days(spark, read_table(spark, base, "raw_responses"), root)
+    FacetTables(spark, os.path.join(root, "facets")).catch_up(state)
+    return U.state_summary(state.read())
 
 
 def upsert_facet_tables_job(spark: SparkSession, base: str) -> DataFrame:
@@ -92,24 +90,24 @@ def upsert_facet_tables_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def upsert_enrichment(spark: SparkSession, base: str, root: str) -> DataFrame:
-    """Keep a stored enrichment current, re-enriching only requests whose facet rows changed."""
+    """Keep a stored enrichment current, re-enriching only requests whose facet rows changed.
+
+    The table lies in buckets by domain, so a day rewrites only the buckets of domains with new responses.
+    """
     requests = scan_domain_list(read_table(spark, base, "lookup_requests")).drop("batch_id")
-    stored = SnapshotTable(spark, os.path.join(root, "enrichment"), ENRICHMENT_SCHEMA)
+    enrichment = BucketTable(spark, os.path.join(root, "enrichment"), ENRICHMENT_SCHEMA, ["domain"])
 
     def refresh(number: int, rows: DataFrame, after: DataFrame) -> None:
-        # Only keys of the merged rows can have changed.
-        affected = U.affected_requests(requests, rows.select("facet", "key", "rr_type").distinct()).persist()
-        keys = affected.select(F.col("domain").alias("key")).distinct()
-        relevant = after.filter(F.col("facet").isin(*S.DOMAIN_FACETS)).join(keys, "key", "left_semi")
-        facets = U.facet_tables(relevant)
-        fresh = U.enrichment_rows(affected, {f: facets[f] for f in S.DOMAIN_FACETS})
-        previous = stored.read_latest(below=number)
-        kept = previous.join(affected.select("request_id"), "request_id", "left_anti")
-        stored.write(kept.unionByName(fresh), number)
-        affected.unpersist()
+        domains = U.changed_domains(rows).persist()  # only keys of the merged rows can have changed
+        affected = requests.join(domains, "domain", "left_semi")
+        relevant = after.filter(F.col("facet").isin(*S.DOMAIN_FACETS)).join(domains.select(F.col("domain").alias("key")), "key", "left_semi")
+        facets = U.facet_tables(relevant.persist())
+        enrichment.replace(domains, U.enrichment_rows(affected, {f: facets[f] for f in S.DOMAIN_FACETS}), number)
+        relevant.unpersist()
+        domains.unpersist()
 
     merge_days(spark, read_table(spark, base, "raw_responses"), root, on_merge=refresh)
-    return stored.read_latest()
+    return enrichment.read()
 
 
 def upsert_enrichment_job(spark: SparkSession, base: str) -> DataFrame:

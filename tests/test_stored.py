@@ -5,6 +5,7 @@ import shutil
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from dnsenrich import schemas as S
@@ -49,23 +50,15 @@ def _restartable(spark, odd, name, run):
     return run(_stream(spark, land, name), out)
 
 
-def test_stream_geodiversity_and_pairs(spark, odd):
-    counts = _restartable(spark, odd, "dns_queries", lambda s, o: SJ.stream_visitor_geodiversity(spark, s, o))
-    batch = D.visitor_geodiversity(read_table(spark, odd, "dns_queries"))
-    assert_same_rows(spark_rows(SJ._ratios(counts.read())), spark_rows(batch), ["domain", "country_code"])
-    pairs = _restartable(spark, odd, "dns_queries", lambda s, o: SJ.stream_follow_counts(spark, s, o))
-    related = D.top_k(pairs.read(), "related", 10).select("domain", "related", "score", "rank")
-    assert_same_rows(spark_rows(related), spark_rows(D.build_related(read_table(spark, odd, "dns_queries"))),
-                     ["domain", "related"])
-    cooc = D.normalise_top_k(D.cooccurrence_counts(pairs.read()), 10)
-    assert_same_rows(spark_rows(cooc), spark_rows(D.build_cooccurrences(read_table(spark, odd, "dns_queries"))),
-                     ["domain", "cooccurring"])
-
-
-def test_stream_rr_periods(spark, odd):
-    periods = _restartable(spark, odd, "dns_observations", lambda s, o: SJ.stream_build_rr_periods(spark, s, o))
-    batch = D.build_rr_periods(read_table(spark, odd, "dns_observations"))
-    assert_same_rows(spark_rows(periods.read_latest()), spark_rows(batch), ["domain", "rr_type", "first_seen"])
+@pytest.mark.parametrize("table, run, batch, key", [
+    ("dns_queries", SJ.stream_visitor_geodiversity, D.visitor_geodiversity, ["domain", "country_code"]),
+    ("dns_queries", SJ.stream_build_related, D.build_related, ["domain", "related"]),
+    ("dns_queries", SJ.stream_build_cooccurrences, D.build_cooccurrences, ["domain", "cooccurring"]),
+    ("dns_observations", SJ.stream_build_rr_periods, D.build_rr_periods, ["domain", "rr_type", "first_seen"]),
+])
+def test_streams_store_what_one_pass_finds(spark, odd, table, run, batch, key):
+    stored = _restartable(spark, odd, table, lambda stream, out: run(spark, stream, out))
+    assert_same_rows(spark_rows(stored.read()), spark_rows(batch(read_table(spark, odd, table))), key)
 
 
 def test_stream_enrich_and_ingest(spark, odd):
