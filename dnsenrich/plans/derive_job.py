@@ -2,7 +2,8 @@
 
 ``derive_all_facets`` writes related, co-occurrence, security (name entropy
 and visitor geography), record-history and IP-history facet tables in the
-same shape the ingestion job writes, so enrichment reads them unchanged.
+same shape the ingestion job writes, so enrichment reads them unchanged.  Only
+the names on an address, which can be very many, are a table of their own.
 """
 
 from __future__ import annotations
@@ -14,13 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dnsenrich import schemas as S
+from dnsenrich.functions import net
 from dnsenrich.operators import derive as D
-
-from dnsenrich.plans.facets import read_facets, write_facet
+from dnsenrich.plans.facets import facet_path, read_facet, read_facets, write_facet
 from dnsenrich.session import cut_lineage, scratch_dir, stored
 from dnsenrich.sources.domain_list import scan_domain_list
 from dnsenrich.sources.tables import read_table
 
+NAMES_PER_ROW = 1000
+
 
 def _obs(spark, base):
     return read_table(spark, base, "dns_observations")
@@ -161,23 +164,42 @@ def domain_history_facet(observations: DataFrame, networks: DataFrame, suffixes:
                       F.lit(None).cast("string").alias("error"))
 
 
-def ip_history_facet(observations: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """The IP-history facet for A records: names seen on each address and their diversity counts."""
-    recs = D.a_records(observations)
-    ttl_last = (observations.filter(F.col("rr_type") == "A")
-                .groupBy("domain", "rr").agg(_latest("ttl").alias("ttl"), _latest("rr_class").alias("class")))
-    rows = recs.join(ttl_last, (recs["domain"] == ttl_last["domain"]) & (recs["ip"] == ttl_last["rr"])).select(
-        recs["ip"], recs["domain"], "ttl", "class")
-    rrs = rows.groupBy("ip").agg(F.array_sort(F.collect_list(F.struct(
-        F.col("domain"), F.col("ip").alias("name"), F.col("ttl"), F.col("class"), F.lit("A").alias("type"),
-        F.concat(F.col("domain"), F.lit(".")).alias("rr")))).alias("_r"))
-    rrs = rrs.select("ip", F.transform("_r", lambda r: F.struct(*[r[f.name].alias(f.name) for f in S.RECORD.fields]))
-                     .cast(T.ArrayType(S.RECORD)).alias("rrs"))
-    div = D.ip_name_diversity(observations, suffixes)
-    feats = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.IP_FEATURES.fields])
-    return (rrs.join(div, "ip", "left")
-            .select("ip", F.lit("A").alias("rr_type"), "rrs", feats.alias("features"),
-                    F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(None).cast("string").alias("error")))
+def address_names(observations: DataFrame, per_row: int = NAMES_PER_ROW) -> DataFrame:
+    """``(ip, part, names)``: the names seen on each address by A records, in rows of about ``per_row`` names.
+
+    A hash of the name picks its part, so neither a row nor a task grows with the names of a busy address.
+    """
+    valid = (F.col("rr_type") == "A") & net.ipv4_to_long(F.col("rr")).isNotNull()
+    seen = stored(observations.filter(valid).groupBy("domain", F.col("rr").alias("ip"))
+                  .agg(_latest("ttl").alias("ttl"), _latest("rr_class").alias("class")), "names-by-address")
+    parts = F.ceil(F.count(F.lit(1)) / F.lit(per_row)).cast("int").alias("parts")
+    busy = stored(seen.groupBy("ip").agg(parts).filter("parts > 1"), "busy-addresses")
+    part = F.pmod(F.xxhash64("domain"), F.coalesce("parts", F.lit(1))).cast("int").alias("part")
+    record = F.struct("domain", F.col("ip").alias("name"), "ttl", "class", F.lit("A").alias("type"), F.concat("domain", F.lit(".")).alias("rr"))
+    return (seen.join(busy, "ip", "left").select("ip", part, record.alias("record"))
+            .groupBy("ip", "part").agg(F.array_sort(F.collect_list("record")).alias("names")))
+
+
+def address_features(observations: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """The IP-history facet for A records without its lists of names: how diverse the names on each address are."""
+    features = F.struct(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in S.IP_FEATURES.fields])
+    return D.ip_name_diversity(observations, suffixes).select(
+        "ip", F.lit("A").alias("rr_type"), F.lit(None).cast(T.ArrayType(S.RECORD)).alias("rrs"), features.alias("features"),
+        F.lit(None).cast("timestamp").alias("fetched_at"), F.lit(None).cast("string").alias("error"))
+
+
+def with_names(features: DataFrame, names: DataFrame, addresses: DataFrame) -> DataFrame:
+    """IP-history facet rows with whole lists of names, for the distinct ``addresses`` (column ``ip``) only."""
+    lists = (names.join(addresses, "ip", "left_semi").groupBy("ip").agg(F.array_sort(F.flatten(F.collect_list("names"))).alias("_names"))
+             .select("ip", F.transform("_names", lambda r: F.struct(*[r[f.name].alias(f.name) for f in S.RECORD.fields]))
+                     .cast(T.ArrayType(S.RECORD)).alias("rrs")))
+    return features.drop("rrs").join(addresses, "ip", "left_semi").join(lists, "ip").select(*S.facet_schema("ip_history").fieldNames())
+
+
+def read_ip_history(spark: SparkSession, root: str, addresses: DataFrame) -> DataFrame:
+    """The IP-history facet of ``addresses`` from the tables that :func:`derive_all_facets` wrote under ``root``."""
+    names = spark.read.parquet(facet_path(root, "ip_names"))
+    return with_names(read_facet(spark, root, "ip_history"), names, addresses.select("ip").distinct())
 
 
 def build_domain_history_facet_job(spark: SparkSession, base: str) -> DataFrame:
@@ -187,7 +209,10 @@ def build_domain_history_facet_job(spark: SparkSession, base: str) -> DataFrame:
 
 
 def derive_all_facets(spark: SparkSession, base: str, out_root: str) -> DataFrame:
-    """Write every log-derived facet table under ``out_root``; return row counts per facet."""
+    """Write every log-derived facet table under ``out_root``; return row counts per facet.
+
+    The names on each address are a table of their own, in rows of bounded size; :func:`read_ip_history` joins them to the facet.
+    """
     obs, queries = _obs(spark, base), _queries(spark, base)
     networks, suffixes = read_table(spark, base, "networks"), read_table(spark, base, "suffixes")
     follows = cut_lineage(D.follow_counts(stored(D.query_points(queries), "query-points")))
@@ -198,10 +223,11 @@ def derive_all_facets(spark: SparkSession, base: str, out_root: str) -> DataFram
         "cooccurrences": cooccurrences_facet(cooc),
         "security": security_facet(D.visitor_geodiversity(queries), D.name_entropy(obs, suffixes)),
         "domain_history": domain_history_facet(obs, networks, suffixes),
-        "ip_history": ip_history_facet(obs, suffixes),
+        "ip_history": address_features(obs, suffixes),
     }
     for facet, df in tables.items():
         write_facet(df.select(*S.facet_schema(facet).fieldNames()), out_root, facet)
+    write_facet(address_names(obs), out_root, "ip_names")
     written = read_facets(spark, out_root, tables)
     counts = [written[f].agg(F.lit(f).alias("facet"), F.count(F.lit(1)).alias("rows")) for f in tables]
     out = counts[0]
@@ -240,3 +266,21 @@ def enrich_from_logs(requests: DataFrame, queries: DataFrame) -> DataFrame:
 def enrich_from_logs_job(spark: SparkSession, base: str) -> DataFrame:
     """Each domain request with related and co-occurring domains and visitor countries from the log."""
     return enrich_from_logs(scan_domain_list(read_table(spark, base, "lookup_requests")), _queries(spark, base))
+
+
+def enrich_ips_from_logs(requests: DataFrame, observations: DataFrame, suffixes: DataFrame) -> DataFrame:
+    """``requests`` (``request_id, ip``) with the names that passive DNS saw on each address and how diverse they are.
+
+    Only observations of requested addresses are grouped.  An address without any has an empty list and null features.
+    """
+    asked = stored(requests.select("ip").distinct(), "requested-addresses")
+    seen = stored(observations.join(asked, F.col("rr") == F.col("ip"), "left_semi"), "requested-observations")
+    facet = stored(with_names(address_features(seen, suffixes), address_names(seen), asked), "names-from-logs")
+    rrs = F.coalesce("rrs", F.array().cast(T.ArrayType(S.RECORD))).alias("rrs")
+    return requests.join(facet, "ip", "left").select("request_id", "ip", rrs, "features")
+
+
+def enrich_ips_from_logs_job(spark: SparkSession, base: str) -> DataFrame:
+    """Each address request with the names that passive DNS saw on it."""
+    requests = scan_domain_list(read_table(spark, base, "lookup_requests"), kind="ip", key_name="ip")
+    return enrich_ips_from_logs(requests, _obs(spark, base), read_table(spark, base, "suffixes"))

@@ -9,7 +9,6 @@ import pytest
 from dnsenrich import schemas as S
 from dnsenrich.plans import derive_job, ingest_job
 from dnsenrich.plans.delta_state import FacetTables
-from dnsenrich.plans.facets import read_facet
 from dnsenrich.plans.upsert_job import upsert_facet_tables
 from dnsenrich.sources.fetch import store_responses
 from tests.small_tables import at, folder, frame, response, verdict
@@ -60,8 +59,23 @@ def test_all_facets_from_logs(spark, logs):
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     counts = {r.facet: r.rows for r in derive_job.derive_all_facets(spark, logs, out).collect()}
     assert counts == {"related": 1, "cooccurrences": 2, "security": 3, "domain_history": 4, "ip_history": 2}
-    names = {r.ip: [x.rr for x in r.rrs] for r in read_facet(spark, out, "ip_history").collect()}
-    assert names == {"192.0.2.1": ["abab.co.test.", "www.abab.co.test."], "198.51.100.7": ["zzzz.test."]}
+    asked = spark.createDataFrame([("192.0.2.1",), ("192.0.2.1",), ("203.0.113.9",)], "ip string")
+    names = {r.ip: ([x.rr for x in r.rrs], r.features.rr_count) for r in derive_job.read_ip_history(spark, out, asked).collect()}
+    assert names == {"192.0.2.1": (["abab.co.test.", "www.abab.co.test."], 2)}
+
+
+def test_names_of_a_busy_address_lie_in_bounded_rows(spark):
+    seen = [(f"n{i}.test", _day(1 + i % 3), "A", "IN", 60, "192.0.2.1") for i in range(500)] + [("a.test", _day(1), "A", "IN", 60, "192.0.2.2")]
+    observations = frame(spark, "dns_observations", [*seen, *seen[:50], ("a.test", _day(1), "A", "IN", 60, "no address")])
+    rows = derive_job.address_names(observations, per_row=50).collect()
+    assert {r.ip for r in rows} == {"192.0.2.1", "192.0.2.2"}
+    assert max(len(r.names) for r in rows) < 100
+    assert sorted(x.domain for r in rows for x in r.names) == sorted(row[0] for row in seen)
+    requests = spark.createDataFrame([(1, "192.0.2.1"), (2, "192.0.2.1"), (3, "203.0.113.9"), (4, None)], "request_id long, ip string")
+    got = {r.request_id: r for r in derive_job.enrich_ips_from_logs(requests, observations, spark.createDataFrame([("test",)], "suffix string")).collect()}
+    assert [x.rr for x in got[1].rrs] == [x.rr for x in got[2].rrs] == [f"{name}." for name in sorted(row[0] for row in seen[:500])]
+    assert (got[1].rrs[0].name, got[1].features.rr_count) == ("192.0.2.1", 500)
+    assert [(got[i].rrs, got[i].features) for i in (3, 4)] == [([], None)] * 2
 
 
 def test_requests_enriched_from_logs(spark, logs):
