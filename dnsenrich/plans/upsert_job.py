@@ -12,15 +12,14 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dnsenrich import schemas as S
 from dnsenrich.operators import upsert as U
 from dnsenrich.plans.delta_state import FacetTables, NewestState
 from dnsenrich.plans.store import BucketTable, LedgerTable, utc_day
-from dnsenrich.session import scratch_dir
+from dnsenrich.session import scratch_dir, stored
 from dnsenrich.sources.domain_list import scan_domain_list
 from dnsenrich.sources.tables import read_table
 
@@ -29,8 +28,7 @@ ENRICHMENT_SCHEMA = T.StructType([
     T.StructField("status", T.LongType()), T.StructField("rip_score", T.DoubleType()),
     T.StructField("threat_type", T.StringType()),
 ])
-
-
+VERSIONED_ENRICHMENT = T.StructType([*ENRICHMENT_SCHEMA.fields, T.StructField("since", T.LongType()), T.StructField("until", T.LongType())])
 DAY_LEDGER = T.StructType([
     T.StructField("day", T.IntegerType()), T.StructField("rows", T.LongType()), T.StructField("content", T.LongType()),
 ])
@@ -89,24 +87,53 @@ def upsert_facet_tables_job(spark: SparkSession, base: str) -> DataFrame:
     return upsert_facet_tables(spark, base, scratch_dir(spark, "upsert_facet_tables"))
 
 
-def upsert_enrichment(spark: SparkSession, base: str, root: str) -> DataFrame:
-    """Keep a stored enrichment current, re-enriching only requests whose facet rows changed.
+class StoredEnrichment:
+    """The enrichment of requests, kept current by domain, as it is now and as it was after each merge of responses.
 
-    The table lies in buckets by domain, so a day rewrites only the buckets of domains with new responses.
+    Each row holds from the merge ``since`` it is valid, and ``until`` which (null: still).  The table lies in buckets by domain, so only
+    the buckets of domains with new responses are written.
     """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.table = BucketTable(spark, root, VERSIONED_ENRICHMENT, ["domain"])
+
+    def catch_up(self, state: NewestState, requests: DataFrame) -> None:
+        """Re-enrich the requests whose facet rows changed in merges that this table has not seen, once for each such merge.
+
+        All merges are worked on together: the time does not grow with their number, only with the responses in them.
+        """
+        done = self.table.heads.latest()
+        later = [b for b in state.batches() if done is None or b > done]
+        if not later:
+            return
+        merged = U.of_domains(state.deltas.read_numbered(later, "merge"))
+        versions = merged.select(F.col("key").alias("domain"), "merge").distinct()
+        if done is not None:  # what these domains had before
+            changed = merged.select("key").distinct()
+            merged = merged.unionByName(U.of_domains(state.read(done)).join(changed, "key", "left_semi").withColumn("merge", F.lit(done).cast("long")))
+            versions = versions.unionByName(changed.select(F.col("key").alias("domain"), F.lit(done).cast("long").alias("merge")))
+        until = F.lead("merge").over(Window.partitionBy("domain").orderBy("merge"))
+        versions = stored(versions.withColumn("until", until), "changed-domains")
+        facets = U.facet_versions(stored(U.lasting_responses(merged), "lasting-responses", "facet"), versions)
+        affected = requests.join(versions, "domain").withColumn("moment", F.struct("domain", "merge"))
+        rows = U.enrichment_rows(affected, facets, "moment").withColumnRenamed("merge", "since")
+        self.table.replace(versions.select("domain").distinct(), rows, later[-1])
+
+    def read(self, merge: int | None = None) -> DataFrame:
+        """The enrichment as it is now, or as it was after ``merge``."""
+        if merge is None:
+            rows = self.table.read().filter(F.col("until").isNull())
+        else:
+            written = min(b for b in self.table.heads.versions() if b >= merge)
+            rows = self.table.read(written).filter((F.col("since") <= merge) & (F.col("until").isNull() | (F.col("until") > merge)))
+        return rows.select(*ENRICHMENT_SCHEMA.fieldNames())
+
+
+def upsert_enrichment(spark: SparkSession, base: str, root: str) -> DataFrame:
+    """Merge each day's responses, then re-enrich only the requests whose facet rows changed, as of each of these days."""
     requests = scan_domain_list(read_table(spark, base, "lookup_requests")).drop("batch_id")
-    enrichment = BucketTable(spark, os.path.join(root, "enrichment"), ENRICHMENT_SCHEMA, ["domain"])
-
-    def refresh(number: int, rows: DataFrame, after: DataFrame) -> None:
-        domains = U.changed_domains(rows).persist()  # only keys of the merged rows can have changed
-        affected = requests.join(domains, "domain", "left_semi")
-        relevant = after.filter(F.col("facet").isin(*S.DOMAIN_FACETS)).join(domains.select(F.col("domain").alias("key")), "key", "left_semi")
-        facets = U.facet_tables(relevant.persist())
-        enrichment.replace(domains, U.enrichment_rows(affected, {f: facets[f] for f in S.DOMAIN_FACETS}), number)
-        relevant.unpersist()
-        domains.unpersist()
-
-    merge_days(spark, read_table(spark, base, "raw_responses"), root, on_merge=refresh)
+    enrichment = StoredEnrichment(spark, os.path.join(root, "enrichment"))
+    enrichment.catch_up(merge_days(spark, read_table(spark, base, "raw_responses"), root), requests)
     return enrichment.read()
 
 
