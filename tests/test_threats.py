@@ -110,3 +110,17 @@ def test_pairs_of_a_busy_client(spark):
                 expected[a, b] = expected.get((a, b), 0) + 1
     got = derive.follow_counts_between(df, df, 1800, block=8)
     assert {(r.domain, r.related): r.score for r in got.collect()} == expected
+
+
+def test_many_pairs_are_shared_by_many_tasks(spark, monkeypatch):
+    """However few partitions the session has, a task sums and ranks a bounded number of pairs; the log is made up."""
+    monkeypatch.setattr(derive, "PAIRS_PER_TASK", 100)
+    names = [f"n{i:02d}.test" for i in range(60)]
+    asked = [(at(i / 1000), 1, "DE", name, "A", at(1)) for i, name in enumerate(names)]
+    points = derive.query_points(frame(spark, "dns_queries", [*asked, *asked]))
+    follows = derive.follow_counts(points)
+    assert follows.rdd.getNumPartitions() >= 17  # 1,770 pairs
+    assert sorted((r.domain, r.related, r.score) for r in follows.collect()) == [(a, b, 1) for i, a in enumerate(names) for b in names[i + 1:]]
+    related = derive.build_related(frame(spark, "dns_queries", asked), k=3)
+    assert related.rdd.getNumPartitions() >= 17
+    assert sorted((r.domain, r.rank, r.related) for r in related.collect()) == [(a, k + 1, b) for i, a in enumerate(names) for k, b in enumerate(names[i + 1:i + 4])]
