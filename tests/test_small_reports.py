@@ -10,6 +10,7 @@ from dnsenrich import schemas as S
 from dnsenrich.operators import ingest
 from dnsenrich.operators import report as R
 from dnsenrich.plans import facets, jobs
+from dnsenrich.session import stored
 from dnsenrich.sources.tsv import read_tsv
 from tests.small_tables import at, folder, frame, response, verdict
 
@@ -209,3 +210,21 @@ def test_a_very_frequent_domain_is_split(spark):
     finally:
         for k, v in before.items():
             spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+
+
+def test_answers_are_computed_in_tasks_of_bounded_size(spark, monkeypatch):
+    """Many short names fit one partition by their bytes; their answers are spread over several tasks all the same."""
+    from dnsenrich.operators import enrich as E
+    most = []
+
+    def watched(df, name):
+        table = stored(df.withColumn("task", F.spark_partition_id()), name)
+        most.append(table.groupBy("task").count().agg(F.max("count")).first()[0])
+        return table.drop("task")
+
+    monkeypatch.setattr(E, "stored", watched)
+    requests = spark.range(0, 20_000, 1, 2).select(F.col("id").alias("request_id"), F.concat(F.lit("d"), "id").alias("domain"))
+    raw = frame(spark, "raw_responses", [verdict("d7", 1)])
+    kept = E.enrich_domains(requests, {"categorization": ingest.ingest_facet(raw, "categorization")}, ["categorization"])
+    assert [r.request_id for r in kept.collect()] == [7]
+    assert most[0] < 2 * E.KEYS_PER_TASK
