@@ -115,3 +115,20 @@ def test_responses_are_fetched_once(spark):
     stored = store_responses(needed, answer, os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "responses"), partitions=2)
     assert sorted(r.key for r in stored.collect()) == ["a.test", "b.test"]
     assert stored.count() == calls.value == 2
+
+
+def test_observations_are_grouped_in_parts_of_bounded_size(spark, monkeypatch):
+    """With more observations than the session's partitions should hold, each domain is grouped whole in one of several parts."""
+    from dnsenrich.plans import derive_job
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    monkeypatch.setattr(derive_job, "OBSERVATIONS_PER_TASK", 100)
+    observations = spark.range(partitions * 400).selectExpr("concat('d', id % 1000) as domain", "id as ttl")
+    sizes = []
+
+    def build(part):
+        sizes.append(part.count())
+        return part.groupBy("domain").agg({"ttl": "sum"})
+
+    built = derive_job.in_parts(observations, "domain", build)
+    assert sorted(built.collect()) == sorted(observations.groupBy("domain").agg({"ttl": "sum"}).collect())
+    assert len(sizes) == 4 and max(sizes) < partitions * 200
