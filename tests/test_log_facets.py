@@ -132,3 +132,19 @@ def test_observations_are_grouped_in_parts_of_bounded_size(spark, monkeypatch):
     built = derive_job.in_parts(observations, "domain", build)
     assert sorted(built.collect()) == sorted(observations.groupBy("domain").agg({"ttl": "sum"}).collect())
     assert len(sizes) == 4 and max(sizes) < partitions * 200
+
+
+def test_counts_of_changed_domains_are_not_sorted(spark):
+    """However long the list of changed domains, the join with the pair counts needs no sort of the counts."""
+    from dnsenrich.streaming.jobs import counts_of
+    settings = {name: spark.conf.get(name, None) for name in ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.autoBroadcastJoinThreshold")}
+    try:
+        for name in settings:
+            spark.conf.set(name, "-1")
+        counts = spark.createDataFrame([("a.test", "b.test", 2), ("b.test", "c.test", 1)], "domain string, related string, score long")
+        found = counts_of(counts, counts.filter("score = 2").select("domain").distinct())
+        assert [tuple(r) for r in found.collect()] == [("a.test", "b.test", 2)]
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in settings.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
